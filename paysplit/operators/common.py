@@ -1,0 +1,36 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size of a side we broadcast explicitly.  Above it the join
+# stays a shuffle join (and AQE may still broadcast it once sizes are known).
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, when it has one."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
+
+    Dimension tables (people, criteria, shares, code tables) are small and of
+    fixed size, so they broadcast; if one ever grows past the limit the hint is
+    withheld and Spark plans an ordinary shuffle join instead.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df
+
+
+def null_as(col, value):
+    """``col`` with NULL replaced by the literal ``value``."""
+    return F.coalesce(col, F.lit(value))

@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each ``.sql`` file here is named for the job it describes and runs over the
+source tables registered as views under their own names, with the library's
+default parameters written in as literals.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
