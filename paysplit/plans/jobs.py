@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysplit.functions.text import clean_text, mask_name, pad_tax_id
+from paysplit.functions import text
 from paysplit.operators import denials, lookups, packages, payouts, physicians, reports, rules
 from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import (
@@ -228,18 +228,18 @@ def executor_tax_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mask_names(spark: SparkSession, base: str) -> DataFrame:
-    return _t(spark, base).encounters.select("encounter_id", mask_name(F.col("patient_name")).alias(
+    return _t(spark, base).encounters.select("encounter_id", text.mask_name(F.col("patient_name")).alias(
         "patient_name_masked"))
 
 
-def clean_text_job(spark: SparkSession, base: str) -> DataFrame:
+def clean_text(spark: SparkSession, base: str) -> DataFrame:
     return _t(spark, base).payout_criteria.select(
-        "criterion_id", clean_text(F.col("rule_description")).alias("rule_description_clean"),
-        clean_text(F.col("observation")).alias("observation_clean"))
+        "criterion_id", text.clean_text(F.col("rule_description")).alias("rule_description_clean"),
+        text.clean_text(F.col("observation")).alias("observation_clean"))
 
 
 def pad_tax_ids(spark: SparkSession, base: str) -> DataFrame:
-    return _t(spark, base).people.select("person_id", pad_tax_id(F.col("tax_id")).alias("tax_id_padded"))
+    return _t(spark, base).people.select("person_id", text.pad_tax_id(F.col("tax_id")).alias("tax_id_padded"))
 
 
 def tax_id_quality(spark: SparkSession, base: str) -> DataFrame:

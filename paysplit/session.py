@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "paysplit") -> SparkSession:
-    """A session with the settings the library assumes: UTC, ANSI, AQE."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "paysplit",
+                  checkpoint: str | None = None) -> SparkSession:
+    """A session with the settings the library assumes: UTC, ANSI, AQE, no web UI."""
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -23,22 +23,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint)
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` must be set to shared storage.  Only
-    a local-mode session without it (tests, a laptop) gets a fresh folder.
+    On a cluster ``spark.checkpoint.dir`` must name shared storage and is
+    used as given.  Only a local-mode session without it (a test, a laptop)
+    gets a fresh folder of its own.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="paysplit-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder under the checkpoint folder for intermediate tables of one run."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
