@@ -358,14 +358,13 @@ def forecast_by_physician_month(spark: SparkSession, base: str,
 
 def payout_reconciliation(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = _t(spark, base)
-    parts = fc.forecast_stages(t, settings)
-    return reports.reconciliation(parts.forecast, extract_columns(parts.extract))
+    return reports.reconciliation(fc.payout_forecast(t, settings), fc.production_extract(t, settings))
 
 
 def physician_statement(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = _t(spark, base)
-    parts = fc.forecast_stages(t, settings)
-    return reports.physician_statement(parts.forecast, extract_columns(parts.extract), ledger(t, settings))
+    return reports.physician_statement(fc.payout_forecast(t, settings), fc.production_extract(t, settings),
+                                       ledger(t, settings))
 
 
 def denied_forecast_lines(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
