@@ -34,3 +34,20 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Data
 def null_as(col, value):
     """``col`` with NULL replaced by the literal ``value``."""
     return F.coalesce(col, F.lit(value))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow source scan over every core before CPU-heavy row work.
+
+    ``df`` must be a plain source read (no joins or aggregates), so asking
+    for its partition count plans a scan and runs no job.  A large input
+    already arrives in at least as many scan splits as the cluster has
+    cores and is returned unchanged, so this adds no shuffle at scale.  A
+    small input stored as one file and one row group scans as a single
+    task; it is repartitioned round-robin so the per-row criterion matching
+    that follows runs on every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

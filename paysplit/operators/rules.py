@@ -71,29 +71,44 @@ def active_shares(shares: DataFrame, as_of: dt.datetime) -> DataFrame:
     return share_catalogue(shares, as_of).filter(F.col("status") == "ATIVO")
 
 
-def criterion_candidates(criteria: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Criteria grouped for lookup: by procedure code, by internal id, and the rest.
+# Attributes a criterion is indexed by: the first of these it names.  A row
+# then looks up one short candidate list per attribute with a broadcast hash
+# join instead of scanning every criterion.  Criteria naming none of them are
+# true wildcards and are checked against every row.
+INDEX_ATTRIBUTES = ["proc_code", "internal_proc_id", "insurer_id", "role", "executor_id", "establishment_id",
+                    "encounter_type"]
 
-    Each candidate carries its match attributes, validity and a sort key of
-    (fewest wildcards first, lowest criterion id).  A criterion naming a
-    procedure code is looked up by code; one naming only an internal
-    procedure id by that id; the remaining ones apply to every row.
-    """
+
+def _candidate(criteria: DataFrame) -> Column:
     spec = sum(F.when(x, 1).otherwise(0) for x in (
         [F.col("proc_code").isNotNull() | F.col("proc_origin").isNotNull()]
         + [F.col(a).isNotNull() for a in MATCH_ATTRIBUTES]))
-    cand = F.struct(
+    return F.struct(
         (-spec).alias("neg_specificity"), F.col("criterion_id"), F.col("rule_id"), F.col("proc_code"),
         F.col("proc_origin"), *[F.col(a) for a in MATCH_ATTRIBUTES], F.col("valid_from"), F.col("valid_to"),
     )
-    c = criteria.select("proc_code", "internal_proc_id", cand.alias("cand"))
-    by_code = c.filter(F.col("proc_code").isNotNull()).groupBy("proc_code").agg(
-        F.collect_list("cand").alias("by_code"))
-    by_internal = c.filter(F.col("proc_code").isNull() & F.col("internal_proc_id").isNotNull()).groupBy(
-        "internal_proc_id").agg(F.collect_list("cand").alias("by_internal"))
-    rest = c.filter(F.col("proc_code").isNull() & F.col("internal_proc_id").isNull()).agg(
-        F.collect_list("cand").alias("rest"))
-    return by_code, by_internal, rest
+
+
+def _index_attribute() -> Column:
+    """Name of the first index attribute a criterion names, NULL for a true wildcard."""
+    return F.coalesce(*[F.when(F.col(a).isNotNull(), F.lit(a)) for a in INDEX_ATTRIBUTES])
+
+
+def criterion_candidates(criteria: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Criteria grouped for lookup: one keyed candidate table per index attribute, plus the wildcards.
+
+    Each candidate carries its match attributes, validity and a sort key of
+    (fewest wildcards first, lowest criterion id).  Criteria are a small
+    dimension of fixed size, so every table here is small.
+    """
+    c = criteria.select(*INDEX_ATTRIBUTES, _index_attribute().alias("_index"), _candidate(criteria).alias("cand"))
+    keyed = {
+        a: c.filter(F.col("_index") == a).groupBy(F.col(a).alias(f"_key_{a}")).agg(
+            F.collect_list("cand").alias(f"_cands_{a}"))
+        for a in INDEX_ATTRIBUTES
+    }
+    wild = c.filter(F.col("_index").isNull()).agg(F.collect_list("cand").alias("_cands_wild"))
+    return keyed, wild
 
 
 def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
@@ -104,19 +119,18 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     equals the row's (a NULL on the row never equals) and performed_at lies
     in its validity, NULL bounds open.  The winner has the most non-NULL
     attributes, then the lowest criterion id.  No match gives NULLs.
+
+    The fact rows are never shuffled: each keyed candidate table is
+    broadcast (criteria are a fixed-size dimension) and joined on the row's
+    own attribute, the wildcard list is one literal, and the best candidate
+    is picked per row in the JVM.
     """
-    by_code, by_internal, rest = criterion_candidates(criteria)
-    by_code = bounded_broadcast(by_code.withColumnRenamed("proc_code", "_code"))
-    by_internal = bounded_broadcast(by_internal.withColumnRenamed("internal_proc_id", "_internal"))
-    wildcard = rest.scalar()
+    keyed, wild = criterion_candidates(criteria)
     cols = rows.columns
-    joined = (
-        rows.join(by_code, F.col("proc_code") == F.col("_code"), "left")
-        .join(by_internal, F.col("internal_proc_id") == F.col("_internal"), "left")
-        .withColumn("_wildcard", wildcard)
-    )
-    empty = F.array().cast(by_code.schema["by_code"].dataType)
-    every = F.concat(F.coalesce("by_code", empty), F.coalesce("by_internal", empty), F.coalesce("_wildcard", empty))
+    joined = rows
+    for a, table in keyed.items():
+        joined = joined.join(bounded_broadcast(table), F.col(a) == F.col(f"_key_{a}"), "left")
+    joined = joined.withColumn("_cands_wild", wild.scalar())
     at = F.col("performed_at")
 
     def applies(c: Column) -> Column:
@@ -128,9 +142,12 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
             c["valid_to"].isNull() | (c["valid_to"] >= at))
         return F.coalesce(cond, F.lit(False))
 
-    best = F.array_min(F.transform(F.filter(every, applies), lambda c: F.struct(
-        c["neg_specificity"], c["criterion_id"], c["rule_id"])))
-    return joined.select(*cols, best["rule_id"].alias("rule_id"), best["criterion_id"].alias("criterion_id"))
+    def best(candidates: str) -> Column:
+        return F.array_min(F.transform(F.filter(candidates, applies), lambda c: F.struct(
+            c["neg_specificity"], c["criterion_id"], c["rule_id"])))
+
+    winner = F.least(*[best(f"_cands_{a}") for a in INDEX_ATTRIBUTES], best("_cands_wild"))
+    return joined.select(*cols, winner["rule_id"].alias("rule_id"), winner["criterion_id"].alias("criterion_id"))
 
 
 def special_unit_value(rows: DataFrame, criteria: DataFrame) -> DataFrame:

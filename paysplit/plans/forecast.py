@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import mask_name
-from paysplit.operators.common import bounded_broadcast
+from paysplit.operators.common import bounded_broadcast, spread
 from paysplit.operators.packages import package_flag, with_package_markers
 from paysplit.operators.physicians import resolve_beneficiary, roster_physicians
 from paysplit.operators.pricing import priced_amount
@@ -51,7 +51,7 @@ PRICING_COLUMNS = [
 
 
 def all_production(t: Tables) -> DataFrame:
-    return production_rows(t.procedure_lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
+    return production_rows(spread(t.procedure_lines), t.payouts, t.payout_batches, t.accounts, t.encounters)
 
 
 def production_extract(t: Tables, settings: RunSettings) -> DataFrame:

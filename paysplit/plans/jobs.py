@@ -20,6 +20,7 @@ from paysplit.operators.production import (
     performers,
     with_change_time,
 )
+from paysplit.operators.common import spread
 from paysplit.plans import forecast as fc
 from paysplit.session import checkpoint_dir
 from paysplit.settings import DEFAULT_SETTINGS, RunSettings
@@ -37,7 +38,8 @@ def match_rows(t: Tables) -> DataFrame:
     """Every principal and participant of every line with its matched rule and criterion."""
     acc = t.accounts.select("account_id", "insurer_id", "establishment_id")
     enc = t.encounters.select("encounter_id", "encounter_type")
-    lines = t.procedure_lines.drop("insurer_id").join(acc, "account_id", "left").join(enc, "encounter_id", "left")
+    lines = spread(t.procedure_lines).drop("insurer_id").join(acc, "account_id", "left").join(
+        enc, "encounter_id", "left")
     rows = performers(lines, keep_unnamed=True).withColumnRenamed("person_id", "executor_id")
     return rules.match_rules(rows, t.payout_criteria)
 
