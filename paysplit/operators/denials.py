@@ -95,6 +95,15 @@ def latest_audit(audits: DataFrame) -> DataFrame:
     )
 
 
+def latest_audit_history(audits: DataFrame, since=None) -> DataFrame:
+    """Each line's latest audit entry (highest audit id over all its audits), then on or after ``since``.
+
+    The latest entry is chosen before the date filter, so an entry before
+    ``since`` is never replaced by an older one in range.
+    """
+    return latest_audit(audits).filter(within(F.col("audited_at"), since, None))
+
+
 def _labelled_audits(audits: DataFrame, codes: DataFrame, start, end) -> DataFrame:
     reasons = code_table(codes, "audit_reason", alias="_reason").withColumnRenamed("code", "_reason_code")
     return (
@@ -215,7 +224,7 @@ def denial_percentages(audits: DataFrame, start=None) -> DataFrame:
     lies between 0 and 100, else the denied percentage; a 0 result reads as
     NULL unless both amounts are 0.  Rows are distinct.
     """
-    rows = latest_audit(audits).filter(within(F.col("audited_at"), start, None))
+    rows = latest_audit_history(audits, start)
     b, a = F.col("billed_value"), F.col("adjusted_value")
     denied = b - a
     divisor = F.when(b != 0, b)

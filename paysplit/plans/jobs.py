@@ -21,8 +21,10 @@ from paysplit.operators.production import (
     with_change_time,
 )
 from paysplit.operators.common import spread
+from paysplit.operators.validation import source_validation as validate_sources
 from paysplit.plans import forecast as fc
-from paysplit.session import checkpoint_dir
+from paysplit.plans import runs
+from paysplit.session import checkpoint_dir, work_dir
 from paysplit.settings import DEFAULT_SETTINGS, RunSettings
 from paysplit.sources import roster
 from paysplit.sources.catalogue import Tables
@@ -262,6 +264,10 @@ def latest_audit(spark: SparkSession, base: str) -> DataFrame:
     return denials.latest_audit(_t(spark, base).audit_findings)
 
 
+def latest_audit_history(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return denials.latest_audit_history(_t(spark, base).audit_findings, settings.window_start)
+
+
 def latest_payout_item(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return denials.latest_payout_item(t.payouts, t.payout_batches)
@@ -385,3 +391,33 @@ def released_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def heavy_executors(spark: SparkSession, base: str) -> DataFrame:
     return reports.heavy_executors(_t(spark, base).procedure_lines)
+
+
+# -- runs, landing and validation -------------------------------------------------------------
+
+def source_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Promise checks of every source table; a schema mismatch raises."""
+    return validate_sources(spark, base)
+
+
+def run_counts(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return runs.run_counts(_t(spark, base), settings)
+
+
+def audit_snapshot(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS,
+                   root: str | None = None, run_id: str = "run-snapshot") -> DataFrame:
+    """Snapshot a run's inputs under ``root`` (a new folder under the checkpoint folder when not given)."""
+    return runs.audit_snapshot(_t(spark, base), settings, root or work_dir(spark, "snapshots"), run_id)
+
+
+def dated_landing(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS,
+                  root: str | None = None, run_start=None, fmt: str = "csv",
+                  max_records: int | None = None) -> DataFrame:
+    """Land the forecast of one run and read it back, partitioned by load date and run id."""
+    import datetime as dt
+
+    run_start = run_start or dt.datetime(2026, 7, 1)
+    rows = fc.payout_forecast(_t(spark, base), settings).select(*runs.LANDED_COLUMNS)
+    landed = runs.dated_landing(spark, rows, root or work_dir(spark, "landing"), run_start,
+                                runs.run_id_for(run_start), fmt, max_records)
+    return landed.select("load_date", "run_id", *runs.LANDED_COLUMNS)
