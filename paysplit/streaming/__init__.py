@@ -1 +1 @@
-"""Structured Streaming jobs that keep forecasts, denials and rosters current."""
+"""Structured Streaming jobs that keep forecast, denial, roster and batch tables current."""
