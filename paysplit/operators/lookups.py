@@ -172,3 +172,37 @@ __all__ = [
     "current_stage", "settlement_date", "denial_check_setting", "encounter_attributes",
     "billing_attributes",
 ]
+
+
+def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFrame) -> DataFrame:
+    """Price-list edition in force at admission for each account; 0 when none.
+
+    ``editions`` has (establishment_id, insurer_id, category_id, valid_from,
+    edition).  An account takes the edition of its establishment, insurer
+    and category with the latest ``valid_from`` on or before its encounter's
+    admission (ties: the highest edition).  This is an as-of join.  Edition
+    lists are a small dimension, so when their estimated size is bounded they
+    are grouped per key and broadcast, and each account picks from its key's
+    list with no shuffle of the accounts.  Past the bound, accounts and
+    editions are merged into one time-ordered stream per key and each account
+    takes the last edition seen, a windowed scan instead of a range join.
+    """
+    keys = ["establishment_id", "insurer_id", "category_id"]
+    acc = accounts.select("account_id", "encounter_id", *keys).join(
+        encounters.select("encounter_id", "admitted_at"), "encounter_id", "left")
+    lists = editions.groupBy(*keys).agg(F.collect_list(F.struct("valid_from", "edition")).alias("_eds"))
+    small = bounded_broadcast(lists)
+    if small is not lists:
+        at = F.col("admitted_at")
+        best = F.array_max(F.filter("_eds", lambda e: e["valid_from"] <= at))
+        return acc.join(small, keys, "left").select(
+            "account_id", F.coalesce(best["edition"], F.lit(0).cast("bigint")).alias("edition"))
+    from pyspark.sql import Window
+
+    events = acc.select("account_id", *keys, F.col("admitted_at").alias("t"), F.lit(1).alias("kind"),
+                        F.lit(None).cast("bigint").alias("edition")).unionByName(
+        editions.select(F.lit(None).cast("bigint").alias("account_id"), *keys, F.col("valid_from").alias("t"),
+                        F.lit(0).alias("kind"), F.col("edition").cast("bigint")))
+    w = Window.partitionBy(*keys).orderBy("t", "kind", "edition").rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("_ed", F.last("edition", ignorenulls=True).over(w)).filter(
+        F.col("kind") == 1).select("account_id", F.coalesce("_ed", F.lit(0).cast("bigint")).alias("edition"))
