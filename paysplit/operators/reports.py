@@ -137,23 +137,29 @@ def reconciliation(forecast: DataFrame, extract: DataFrame) -> DataFrame:
 
 
 def physician_statement(forecast: DataFrame, extract: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Forecast, released, reversed and denied amounts per executor and month."""
+    """Forecast, released, reversed and denied amounts per executor and month.
+
+    The forecast is reduced once to one row per (executor, month, line);
+    both the forecast totals and the line keys that pick the denials come
+    from that one aggregate, so its shuffle is computed once and reused.
+    """
     month = month_start(F.col("performed_at")).alias("month")
-    fc = forecast.groupBy("executor_id", month).agg(F.sum("forecast_amount").alias("forecast"))
-    keys = forecast.select("executor_id", "line_id", month).distinct()
+    by_line = forecast.groupBy("executor_id", month, "line_id").agg(F.sum("forecast_amount").alias("forecast"))
+    fc = by_line.groupBy("executor_id", "month").agg(F.sum("forecast").alias("forecast"))
+    keys = by_line.select("executor_id", "month", "line_id")
     pays = (
         extract.filter(F.col("payout_id").isNotNull())
         .select("executor_id", month, "payout_id", "released_value", "reversal_value")
         .dropDuplicates(["executor_id", "month", "payout_id"])
-        .join(fc.select("executor_id", "month"), ["executor_id", "month"], "left_semi")
         .groupBy("executor_id", "month")
         .agg(F.sum("released_value").alias("released"), F.sum("reversal_value").alias("reversed"))
     )
+    per_line = ledger.groupBy("line_id").agg(F.count(F.lit(1)).alias("denial_rows"),
+                                             F.sum("denied_value").alias("denied"))
     denials = (
-        ledger.select("line_id", "denied_value")
-        .join(keys, "line_id")
+        keys.join(per_line, "line_id")
         .groupBy("executor_id", "month")
-        .agg(F.count(F.lit(1)).alias("denial_rows"), F.sum("denied_value").alias("denied"))
+        .agg(F.sum("denial_rows").alias("denial_rows"), F.sum("denied").alias("denied"))
     )
     zero = F.lit(0).cast("decimal(25,2)")
     return (
@@ -163,7 +169,7 @@ def physician_statement(forecast: DataFrame, extract: DataFrame, ledger: DataFra
             F.coalesce(F.col("forecast").cast("decimal(25,2)"), zero).alias("forecast"),
             F.coalesce(F.col("released").cast("decimal(25,2)"), zero).alias("released"),
             F.coalesce(F.col("reversed").cast("decimal(25,2)"), zero).alias("reversed"),
-            F.coalesce("denial_rows", F.lit(0).cast("bigint")).alias("denial_rows"),
+            F.coalesce(F.col("denial_rows").cast("bigint"), F.lit(0).cast("bigint")).alias("denial_rows"),
             F.coalesce(F.col("denied").cast("decimal(25,2)"), zero).alias("denied"),
         )
     )
