@@ -40,21 +40,16 @@ def with_package_markers(lines: DataFrame, criteria: DataFrame, role: str = "rol
         lines.join(by_internal, F.col("internal_proc_id") == F.col("_pk_key_internal_proc_id"), "left")
         .join(by_code, F.col("proc_code") == F.col("_pk_key_proc_code"), "left")
     )
-    empty = F.array().cast(by_code.schema["_pk_proc_code"].dataType)
-    cands = F.concat(F.coalesce("_pk_internal_proc_id", empty), F.coalesce("_pk_proc_code", empty))
-
-    def covers(c: Column) -> Column:
-        same_proc = (c["internal_proc_id"] == F.col("internal_proc_id")) | (
-            (c["proc_code"] == F.col("proc_code")) & (c["proc_origin"] == F.col("proc_origin")))
-        cond = same_proc & (c["role"].isNull() | (c["role"] == F.col(role))) & (
-            c["insurer_id"].isNull() | (c["insurer_id"] == F.col(insurer)))
-        return F.coalesce(cond, F.lit(False))
-
-    row_known = F.col(role).isNotNull() & F.col(insurer).isNotNull()
+    covers = (
+        f"(c.internal_proc_id = internal_proc_id OR (c.proc_code = proc_code AND c.proc_origin = proc_origin))"
+        f" AND (c.role IS NULL OR c.role = {role}) AND (c.insurer_id IS NULL OR c.insurer_id = {insurer})"
+    )
+    known = f"{role} IS NOT NULL AND {insurer} IS NOT NULL"
 
     def marker(kind: str) -> Column:
-        hit = F.exists(cands, lambda c: covers(c) & (c["package_kind"] == kind))
-        return F.when(row_known & hit, F.lit(1))
+        hit = " OR ".join(f"coalesce(exists(_pk_{key}, c -> coalesce({covers} AND c.package_kind = '{kind}', false)),"
+                          " false)" for key in ("internal_proc_id", "proc_code"))
+        return F.expr(f"CASE WHEN {known} AND ({hit}) THEN 1 END")
 
     return joined.select(*cols, marker("I").alias("marker_item"), marker("P").alias("marker_package"))
 

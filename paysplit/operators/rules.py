@@ -131,22 +131,17 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     for a, table in keyed.items():
         joined = joined.join(bounded_broadcast(table), F.col(a) == F.col(f"_key_{a}"), "left")
     joined = joined.withColumn("_cands_wild", wild.scalar())
-    at = F.col("performed_at")
-
-    def applies(c: Column) -> Column:
-        cond = (c["proc_code"].isNull() | (c["proc_code"] == F.col("proc_code"))) & (
-            c["proc_origin"].isNull() | (c["proc_origin"] == F.col("proc_origin")))
-        for a in MATCH_ATTRIBUTES:
-            cond = cond & (c[a].isNull() | (c[a] == F.col(a)))
-        cond = cond & (c["valid_from"].isNull() | (c["valid_from"] <= at)) & (
-            c["valid_to"].isNull() | (c["valid_to"] >= at))
-        return F.coalesce(cond, F.lit(False))
-
-    def best(candidates: str) -> Column:
-        return F.array_min(F.transform(F.filter(candidates, applies), lambda c: F.struct(
-            c["neg_specificity"], c["criterion_id"], c["rule_id"])))
-
-    winner = F.least(*[best(f"_cands_{a}") for a in INDEX_ATTRIBUTES], best("_cands_wild"))
+    # One SQL expression: the JVM parses it in a single call, however many candidate lists there are.
+    tests = [f"(c.{a} IS NULL OR c.{a} = {a})" for a in ["proc_code", "proc_origin", *MATCH_ATTRIBUTES]]
+    tests += ["(c.valid_from IS NULL OR c.valid_from <= performed_at)",
+              "(c.valid_to IS NULL OR c.valid_to >= performed_at)"]
+    applies = "coalesce(" + " AND ".join(tests) + ", false)"
+
+    def best(candidates: str) -> str:
+        return (f"array_min(transform(filter({candidates}, c -> {applies}), "
+                "c -> struct(c.neg_specificity, c.criterion_id, c.rule_id)))")
+
+    winner = F.expr("least(" + ", ".join(best(f"_cands_{a}") for a in [*INDEX_ATTRIBUTES, "wild"]) + ")")
     return joined.select(*cols, winner["rule_id"].alias("rule_id"), winner["criterion_id"].alias("criterion_id"))
 
 
