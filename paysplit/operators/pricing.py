@@ -67,3 +67,8 @@ def priced_amount(truncate: bool = True) -> Column:
         c("rate_materials"), c("rate_assistants"), c("rate_operating_cost"), c("fixed_value"),
         c("special_unit_value"), truncate,
     ))
+
+
+def billed_payout(payout_value: Column) -> Column:
+    """The payout actually billed for a row: its payout value, 0 when there is none."""
+    return F.coalesce(payout_value, F.lit(0).cast("decimal(15,2)"))

@@ -85,3 +85,42 @@ def run_counts(t: Tables, settings: RunSettings) -> DataFrame:
             F.lit("mode").alias("stage"), "calc_mode", "row_count"),
     ]
     return reduce(DataFrame.unionByName, stages)
+
+
+def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.datetime, settings: RunSettings,
+                 fmt: str = "csv", max_records: int | None = None) -> str:
+    """One scheduled forecast run, landed, then committed.
+
+    Lands under ``out_root/{forecast,rejects,denials}/load_date=<run date>/run_id=<run id>``:
+    the forecast rows and the rows of unknown calculation modes, both
+    stamped with the institution and the run start, and the denial ledger
+    of the same window.  Only after the three writes succeed is the run
+    record appended to ``out_root/runs``; a run stopped earlier is invisible
+    to ``committed_run_ids`` and is simply redone.  Returns the run id.
+    """
+    t = Tables(spark, base)
+    run_id = run_id_for(run_start)
+    parts = fc.forecast_stages(t, settings)
+    stamp = {"institution_id": F.lit(settings.institution),
+             "run_started_at": F.lit(run_start).cast("timestamp_ntz")}
+    from paysplit.operators.denials import denial_ledger
+
+    ledger = denial_ledger(t.return_denials, t.audit_findings, t.payouts, t.payout_batches, t.reference_codes,
+                           settings)
+    for name, df in (("forecast", parts.forecast), ("rejects", parts.rejects), ("denials", ledger)):
+        landing.land_run(df.withColumns(stamp), f"{out_root}/{name}", run_start, run_id, fmt, max_records)
+    record = spark.createDataFrame(
+        [(run_id, run_start, settings.window_start, settings.window_end)],
+        "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, window_end timestamp_ntz")
+    record.coalesce(1).write.mode("append").parquet(f"{out_root}/runs")
+    return run_id
+
+
+def committed_run_ids(spark: SparkSession, out_root: str) -> set[str]:
+    """Ids of the runs whose landing was committed."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return {r["run_id"] for r in spark.read.parquet(f"{out_root}/runs").select("run_id").collect()}
+    except AnalysisException:
+        return set()

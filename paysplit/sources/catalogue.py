@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Column lists and types of the source tables, in file order.
@@ -124,3 +125,38 @@ class Tables:
     def file_schema(self, name: str) -> StructType:
         """The schema stored in the files, for drift checks."""
         return self.spark.read.parquet(table_path(self.base, name)).schema
+
+
+class JdbcTables(Tables):
+    """The same source tables read from a database over JDBC, in parallel.
+
+    ``partitions`` maps a table to ``(column, lower, upper, count)``: Spark
+    issues ``count`` range queries on that numeric column, so a large table
+    is read by many tasks at once.  Every read is cast to the declared
+    schema, so the rest of the library sees the same types as from Parquet.
+    Filters and column selections are pushed into the database queries.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
+                 partitions: dict[str, tuple[str, int, int, int]] | None = None, prefix: str = ""):
+        super().__init__(spark, url)
+        self.url = url
+        self.properties = dict(properties or {})
+        self.partitions = dict(partitions or {})
+        self.prefix = prefix
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_DDL:
+            raise AttributeError(name)
+        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.prefix + name)
+        for key, value in self.properties.items():
+            reader = reader.option(key, value)
+        if name in self.partitions:
+            column, lower, upper, count = self.partitions[name]
+            reader = (reader.option("partitionColumn", column).option("lowerBound", lower)
+                      .option("upperBound", upper).option("numPartitions", count))
+        df = reader.load()
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name).fields])
+
+    def file_schema(self, name: str) -> StructType:
+        return self.__getattr__(name).schema

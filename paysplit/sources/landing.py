@@ -31,13 +31,17 @@ CSV_OPTIONS = {
 
 FORMATS = ("csv", "json", "parquet")
 
+# NULL is written as an empty field and an empty text as a quoted empty field ("").  Reading with a
+# null marker that never occurs keeps the two apart, so text round-trips exactly.
+NULL_MARKER = "\\N"
+
 
 def _writer(df: DataFrame, fmt: str, max_records: int | None):
     w = df.write
     if max_records:
         w = w.option("maxRecordsPerFile", int(max_records))
     if fmt == "csv":
-        return w.format("csv").options(**CSV_OPTIONS).option("emptyValue", "")
+        return w.format("csv").options(**CSV_OPTIONS)
     if fmt == "json":
         return w.format("json").option("ignoreNullFields", "false").option(
             "timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"])
@@ -66,7 +70,8 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
             "timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"]).json(path)
     names = [f.name for f in schema.fields]
     text = StructType([StructField(n, StringType()) for n in names])
-    raw = spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = (spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("nullValue", NULL_MARKER).csv(path))
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -93,6 +98,7 @@ def read_landed(spark: SparkSession, root: str, fmt: str, schema: StructType) ->
     names = [f.name for f in schema.fields]
     text = StructType([StructField(n, StringType()) for n in names]).add("load_date", "date").add(
         "run_id", "string")
-    raw = spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", "true").csv(root)
+    raw = (spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("nullValue", NULL_MARKER).csv(root))
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
                       "load_date", "run_id")

@@ -17,6 +17,7 @@ ROWS = [
     (2, "São João ção", None, None),
     (3, None, Decimal("-7.00"), dt.datetime(2026, 12, 31, 23, 59, 59)),
     (4, "ünïcødé; tab\there", Decimal("0.00"), dt.datetime(2024, 2, 29)),
+    (5, "", Decimal("0.01"), None),
 ]
 
 
