@@ -61,25 +61,29 @@ def forecast_stream_load(spark: SparkSession, base: str, source: str, sink: str,
                          available_now: bool = True):
     """Keep the forecast of every line current as line versions stream in from ``source``.
 
-    Each micro-batch lands its line versions under ``sink/lines``, takes the
-    latest landed version of every line it touched (a re-delivered older
-    version never wins), recomputes those lines' forecast rows against the
-    other tables read whole, and replaces those lines in ``sink/forecast``.
+    The latest version of each line is kept in the streaming state store by
+    a stateful aggregation in update mode (latest ``updated_at`` wins, so a
+    re-delivered or older version never replaces a newer one).  Each
+    micro-batch therefore receives exactly the lines whose current version
+    changed, recomputes their forecast rows against the other tables read
+    whole, and replaces those lines in ``sink/forecast``.  No batch rereads
+    the history of the stream.
     """
     t = Tables(spark, base)
-    schema = table_schema("procedure_lines")
+    lines = _source(spark, "procedure_lines", source, files_per_batch)
+    latest = latest_versions(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.partitionBy("batch")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{sink}/lines"))
-        touched = batch.select("line_id").distinct()
-        landed = groups.accumulated(spark, f"{sink}/lines", _with_batch(schema)).drop("batch")
-        lines = latest_versions(landed.join(touched, "line_id", "left_semi"))
-        production = fc.production_rows(lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
+        production = fc.production_rows(batch, t.payouts, t.payout_batches, t.accounts, t.encounters)
         rows = fc.forecast_stages(t, settings, rows=production).forecast.select(*FORECAST_STREAM_COLUMNS)
-        groups.write_batch(rows, touched, f"{sink}/forecast", batch_id)
+        groups.write_batch(rows, batch.select("line_id"), f"{sink}/forecast", batch_id)
 
-    return _run(_source(spark, "procedure_lines", source, files_per_batch), handle, checkpoint, available_now)
+    writer = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def current_forecast(spark: SparkSession, sink: str) -> DataFrame:
