@@ -169,35 +169,91 @@ def current_rosters(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- payout batches ---------------------------------------------------------------------------
 
+PAYOUT_STATE = "updated_at timestamp_ntz, batch_id bigint, counts boolean, reversal boolean, value decimal(15,2)"
+BATCH_DELTA = ("batch_id bigint, payouts bigint, released decimal(25,2), released_n bigint, reversals bigint, "
+               "reversed decimal(25,2), reversed_n bigint")
+TOTALS = ["batch_id", "payouts", "released", "released_n", "reversals", "reversed", "reversed_n"]
+
+
+def _payout_deltas(key, frames, state):
+    """Per payout: keep its latest version in state and emit what it adds to and takes from batch totals.
+
+    A version counts toward its batch when it is released and has a batch.
+    A newer version first withdraws what the previous one contributed,
+    then adds its own; an older or equal version changes nothing.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(frames), ignore_index=True)
+    rows = rows.sort_values("updated_at", kind="stable")
+    new = rows.iloc[-1]
+    old = state.get if state.exists else None
+    if old is not None and old[0] is not None and new["updated_at"] <= old[0]:
+        return
+    out = []
+
+    def contribution(batch_id, counts, reversal, value, sign):
+        if not counts or batch_id is None or pd.isna(batch_id):
+            return
+        has_value = value is not None and not pd.isna(value)
+        v = value * sign if has_value else None
+        out.append((int(batch_id), sign, v, sign if has_value else 0, sign if reversal else 0,
+                    v if reversal else None, sign if (reversal and has_value) else 0))
+
+    if old is not None:
+        contribution(old[1], old[2], old[3], old[4], -1)
+    counts = not pd.isna(new["released_at"])
+    reversal = new["status"] == "E" if isinstance(new["status"], str) else False
+    value = None if pd.isna(new["released_value"]) else new["released_value"]
+    batch_id = None if pd.isna(new["batch_id"]) else int(new["batch_id"])
+    contribution(batch_id, counts, reversal, value, 1)
+    state.update((new["updated_at"], batch_id, bool(counts), bool(reversal), value))
+    if out:
+        yield pd.DataFrame(out, columns=["batch_id", "payouts", "released", "released_n", "reversals", "reversed",
+                                         "reversed_n"])
+
+
 def payout_batch_stream_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                files_per_batch: int = 1, available_now: bool = True):
     """Keep released totals per payout batch as payout versions stream in.
 
-    A batch lands its payout versions, finds the payout batches affected
-    (the batches of the new versions and of the versions they replace),
-    recomputes those totals from the latest version of every payout, and
-    replaces them; a payout batch left without released payouts disappears.
+    Each payout's latest version lives in the streaming state store
+    (``applyInPandasWithState`` keyed by payout id, a small state per
+    payout).  A new version withdraws what the previous one contributed to
+    its batch and adds its own, so a payout moving between batches or being
+    reversed is accounted exactly.  Each micro-batch sums its deltas per
+    payout batch and adds them to that batch's running totals; a batch left
+    without released payouts disappears.  Totals are read as of the previous
+    micro-batch, so a replayed micro-batch recomputes the same result.
     """
-    schema = table_schema("payouts")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    payouts = _source(spark, "payouts", source, files_per_batch).select(
+        "payout_id", "batch_id", "status", "released_at", "released_value", "updated_at")
+    deltas = payouts.groupBy("payout_id").applyInPandasWithState(
+        _payout_deltas, BATCH_DELTA, PAYOUT_STATE, "Append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = groups.accumulated(spark, f"{sink}/payouts", _with_batch(schema)).drop("batch")
-        old = latest_versions(before.join(batch.select("payout_id").distinct(), "payout_id", "left_semi"),
-                              "payout_id")
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.partitionBy("batch")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{sink}/payouts"))
-        touched = batch.select("batch_id").unionByName(old.select("batch_id")).filter(
-            F.col("batch_id").isNotNull()).distinct()
-        landed = groups.accumulated(spark, f"{sink}/payouts", _with_batch(schema)).drop("batch")
-        current = latest_versions(landed.join(
-            landed.join(touched, "batch_id", "left_semi").select("payout_id").distinct(), "payout_id", "left_semi"),
-            "payout_id")
-        totals = batch_totals(current).join(touched, "batch_id", "left_semi")
-        groups.write_batch(totals, touched, f"{sink}/totals", batch_id)
+        change = batch.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in TOTALS[1:]])
+        before = groups.current_before(spark, f"{sink}/totals", ["batch_id"], batch_id, _totals_schema())
+        merged = before.join(change.select("batch_id"), "batch_id", "left_semi").unionByName(change).groupBy(
+            "batch_id").agg(*[F.sum(c).alias(c) for c in TOTALS[1:]])
+        rows = merged.filter(F.col("payouts") > 0).select(
+            "batch_id", *[F.col(c).cast(t) for c, t in zip(TOTALS[1:], ["bigint", "decimal(25,2)", "bigint", "bigint",
+                                                                        "decimal(25,2)", "bigint"])])
+        groups.write_batch(rows.select(*[F.col(c).alias(c) for c in TOTALS]), change.select("batch_id"),
+                           f"{sink}/totals", batch_id)
+
+    return _run(deltas, handle, checkpoint, available_now)
+
 
-    return _run(_source(spark, "payouts", source, files_per_batch), handle, checkpoint, available_now)
+def _totals_schema() -> StructType:
+    return StructType.fromDDL(BATCH_DELTA)
 
 
 def current_batch_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return groups.current(spark, f"{sink}/totals", ["batch_id"]).select(
-        "batch_id", "payouts", "released", "reversals", "reversed")
+    """Current totals per payout batch; a sum with no non-NULL values reads as NULL."""
+    cur = groups.current(spark, f"{sink}/totals", ["batch_id"])
+    return cur.select(
+        "batch_id", "payouts", F.when(F.col("released_n") > 0, F.col("released")).alias("released"),
+        "reversals", F.when(F.col("reversed_n") > 0, F.col("reversed")).alias("reversed"))
