@@ -98,13 +98,18 @@ def criterion_candidates(criteria: DataFrame) -> tuple[dict[str, DataFrame], Dat
     """Criteria grouped for lookup: one keyed candidate table per index attribute, plus the wildcards.
 
     Each candidate carries its match attributes, validity and a sort key of
-    (fewest wildcards first, lowest criterion id).  Criteria are a small
-    dimension of fixed size, so every table here is small.
+    (fewest wildcards first, lowest criterion id).  One aggregation groups
+    every criterion by (index attribute, its value as text); each keyed
+    table is a filter of that one result, so the criteria are shuffled once.
+    Criteria are a small dimension of fixed size.
     """
-    c = criteria.select(*INDEX_ATTRIBUTES, _index_attribute().alias("_index"), _candidate(criteria).alias("cand"))
+    key_text = F.coalesce(*[F.col(a).cast("string") for a in INDEX_ATTRIBUTES])
+    c = criteria.select(_index_attribute().alias("_index"), key_text.alias("_key"), _candidate(criteria).alias("cand"))
+    grouped = c.filter(F.col("_index").isNotNull()).groupBy("_index", "_key").agg(
+        F.collect_list("cand").alias("_cands"))
     keyed = {
-        a: c.filter(F.col("_index") == a).groupBy(F.col(a).alias(f"_key_{a}")).agg(
-            F.collect_list("cand").alias(f"_cands_{a}"))
+        a: grouped.filter(F.col("_index") == a).select(
+            F.col("_key").alias(f"_key_{a}"), F.col("_cands").alias(f"_cands_{a}"))
         for a in INDEX_ATTRIBUTES
     }
     wild = c.filter(F.col("_index").isNull()).agg(F.collect_list("cand").alias("_cands_wild"))
@@ -129,7 +134,7 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     cols = rows.columns
     joined = rows
     for a, table in keyed.items():
-        joined = joined.join(bounded_broadcast(table), F.col(a) == F.col(f"_key_{a}"), "left")
+        joined = joined.join(bounded_broadcast(table), F.col(a).cast("string") == F.col(f"_key_{a}"), "left")
     joined = joined.withColumn("_cands_wild", wild.scalar())
     # One SQL expression: the JVM parses it in a single call, however many candidate lists there are.
     tests = [f"(c.{a} IS NULL OR c.{a} = {a})" for a in ["proc_code", "proc_origin", *MATCH_ATTRIBUTES]]

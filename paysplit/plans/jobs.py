@@ -7,16 +7,19 @@ whole tables and lets Spark plan the work.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.functions import text
 from paysplit.operators import denials, lookups, packages, payouts, physicians, reports, rules
 from paysplit.operators.pricing import priced_amount
+from paysplit.operators.production import payout_reversals as reversal_values
 from paysplit.operators.production import (
-    eligible_lines,
     changed_rows,
-    extract_columns,
+    eligible_lines,
+    eligible_rows,
     performers,
     with_change_time,
 )
@@ -74,15 +77,13 @@ def change_time(spark: SparkSession, base: str) -> DataFrame:
 
 def changed_production(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = _t(spark, base)
-    from paysplit.operators.production import eligible_rows
     rows = changed_rows(eligible_rows(fc.changed_candidates(t, settings), settings), settings)
     return rows.select(*KEY, "executor_id", "performed_at", "change_time", "released_value", "reversal_value",
                        "is_reversed")
 
 
 def payout_reversals(spark: SparkSession, base: str) -> DataFrame:
-    from paysplit.operators.production import payout_reversals as reversals
-    return reversals(_t(spark, base).payouts)
+    return reversal_values(_t(spark, base).payouts)
 
 
 def dimension_lookups(spark: SparkSession, base: str) -> DataFrame:
@@ -413,9 +414,10 @@ def audit_snapshot(spark: SparkSession, base: str, settings: RunSettings = DEFAU
 def dated_landing(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS,
                   root: str | None = None, run_start=None, fmt: str = "csv",
                   max_records: int | None = None) -> DataFrame:
-    """Land the forecast of one run and read it back, partitioned by load date and run id."""
-    import datetime as dt
+    """Land the forecast of one run and read it back, partitioned by load date and run id.
 
+    ``run_start`` defaults to the day after the default window's last procedures.
+    """
     run_start = run_start or dt.datetime(2026, 7, 1)
     rows = fc.payout_forecast(_t(spark, base), settings).select(*runs.LANDED_COLUMNS)
     landed = runs.dated_landing(spark, rows, root or work_dir(spark, "landing"), run_start,

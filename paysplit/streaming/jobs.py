@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paysplit.operators import denials
-from paysplit.operators.payouts import batch_totals
 from paysplit.plans import forecast as fc
 from paysplit.settings import RunSettings
 from paysplit.sources import roster
