@@ -236,3 +236,26 @@ def heavy_executors(lines: DataFrame, share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("n_exec")).scalar()
     return counts.filter(F.col("n_exec") >= total * F.lit(share)).select(
         "executor_id", F.col("n_exec").cast("double").alias("lines_estimate"))
+
+
+def forecast_by_rule_month(forecast: DataFrame) -> DataFrame:
+    """Forecast totals per rule, criterion, calculation mode and month of procedure.
+
+    Shows which payout rules drive the forecast and how much of it is still
+    unpriced (NULL amounts, e.g. a missing component value or no active share).
+    """
+    return forecast.groupBy("rule_id", "criterion_id", "calc_mode",
+                            month_start(F.col("performed_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("forecast_amount").isNull(), 1)).alias("null_rows"),
+        F.sum("forecast_amount").cast("decimal(25,2)").alias("total"),
+    )
+
+
+def denial_reasons(ledger: DataFrame) -> DataFrame:
+    """Denial ledger rows and denied amounts per origin, reason and month of the reference time."""
+    return ledger.groupBy("origin", "reason", month_start(F.col("ref_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("line_id").alias("lines"),
+        F.sum("denied_value").cast("decimal(25,2)").alias("denied"),
+    )

@@ -423,3 +423,13 @@ def dated_landing(spark: SparkSession, base: str, settings: RunSettings = DEFAUL
     landed = runs.dated_landing(spark, rows, root or work_dir(spark, "landing"), run_start,
                                 runs.run_id_for(run_start), fmt, max_records)
     return landed.select("load_date", "run_id", *runs.LANDED_COLUMNS)
+
+
+# -- further reports --------------------------------------------------------------------------
+
+def forecast_by_rule_month(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.forecast_by_rule_month(fc.payout_forecast(_t(spark, base), settings))
+
+
+def denial_reasons(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.denial_reasons(ledger(_t(spark, base), settings))
