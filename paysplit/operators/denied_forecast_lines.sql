@@ -97,7 +97,7 @@ lines AS (
                WHEN package_id = line_id AND marker_package = 1 THEN 'N'
                ELSE 'S' END = 'N'
 ), active AS (
-    SELECT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
+    SELECT DISTINCT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
 ), priced AS (
     SELECT y.*, c.calc_mode, coalesce(c.rate_procedure, 0) AS rate_procedure,
            trunc(coalesce(c.rate_physician, 0)) AS rate_physician, c.rate_anaesthetist, c.rate_materials,

@@ -40,7 +40,7 @@ WITH rows AS (
       ON h.line_id = r.line_id AND h.partic_seq IS NOT DISTINCT FROM r.partic_seq AND h.pick = 1
 )
 , active AS (
-    SELECT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
+    SELECT DISTINCT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
 )
 SELECT m.line_id, m.partic_seq, m.rule_id, s.item_seq, s.share_pct, s.beneficiary
 FROM matched m LEFT JOIN active s ON s.rule_id = m.rule_id

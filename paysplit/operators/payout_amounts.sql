@@ -5,7 +5,7 @@ WITH c AS (
            rate_operating_cost, fixed_value, special_values
     FROM payout_criteria
 ), active AS (
-    SELECT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
+    SELECT DISTINCT * FROM rule_shares WHERE ends_at IS NULL OR ends_at >= TIMESTAMP '2026-01-01 00:00:00'
 ), rows AS (
     SELECT l.line_id, l.recorded_criterion_id AS criterion_id, c.calc_mode, s.item_seq, s.share_pct * 0.01 AS s,
            l.quantity AS q, l.proc_value, l.physician_value, l.anaesthetist_value, l.materials_value,

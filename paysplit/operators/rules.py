@@ -67,8 +67,12 @@ def share_catalogue(shares: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def active_shares(shares: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Shares still in force at ``as_of`` (open-ended ones included)."""
-    return share_catalogue(shares, as_of).filter(F.col("status") == "ATIVO")
+    """Shares still in force at ``as_of`` (open-ended ones included), each (rule, item) once.
+
+    Repeated share rows are copies of one share; keeping one stops them from
+    multiplying the rows they are joined to.
+    """
+    return share_catalogue(shares, as_of).filter(F.col("status") == "ATIVO").dropDuplicates(["rule_id", "item_seq"])
 
 
 # Attributes a criterion is indexed by: the first of these it names.  A row
