@@ -154,6 +154,11 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     return joined.select(*cols, winner["rule_id"].alias("rule_id"), winner["criterion_id"].alias("criterion_id"))
 
 
+def unit_value(values: Column, proc_code: Column) -> Column:
+    """The unit value a criterion's per-procedure list gives ``proc_code``: the largest if listed twice, else NULL."""
+    return F.array_max(F.transform(F.filter(values, lambda v: v["proc_code"] == proc_code), lambda v: v["unit_value"]))
+
+
 def special_unit_value(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     """Add ``special_unit_value``: the matched criterion's unit value for the row's procedure.
 
@@ -162,15 +167,20 @@ def special_unit_value(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     """
     values = bounded_broadcast(criteria.select(
         F.col("criterion_id").alias("_sv_criterion"), F.col("special_values").alias("_sv")))
-    unit = F.array_max(F.transform(
-        F.filter("_sv", lambda s: s["proc_code"] == F.col("proc_code")), lambda s: s["unit_value"]))
     return (
         rows.join(values, F.col("criterion_id") == F.col("_sv_criterion"), "left")
-        .withColumn("special_unit_value", unit)
+        .withColumn("special_unit_value", unit_value(F.col("_sv"), F.col("proc_code")))
         .drop("_sv_criterion", "_sv")
     )
 
 
+def attach_pricing(rows: DataFrame, catalogue: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach the criterion's pricing ``columns`` and its ``special_unit_value`` in one broadcast join."""
+    rows = attach_criterion(rows, catalogue, [*columns, "special_values"])
+    return rows.withColumn("special_unit_value", unit_value(F.col("special_values"), F.col("proc_code"))).drop(
+        "special_values")
+
+
 def attach_criterion(rows: DataFrame, catalogue: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join catalogue ``columns`` of each row's criterion (broadcast)."""
     cat = bounded_broadcast(catalogue.select(F.col("criterion_id").alias("_cat_criterion"), *columns))

@@ -21,12 +21,11 @@ from paysplit.operators.physicians import resolve_beneficiary, roster_physicians
 from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import eligible_rows, extract_columns, in_window, production_rows
 from paysplit.operators.rules import (
-    attach_criterion,
+    attach_pricing,
     expand_shares,
     known_mode,
     match_rules,
     rule_catalogue,
-    special_unit_value,
 )
 from paysplit.functions.times import ts
 from paysplit.settings import CHANGED_SINCE_YEAR, NO_CHANGE_TIME, RunSettings
@@ -104,8 +103,7 @@ def forecast_stages(t: Tables, settings: RunSettings, rows: DataFrame | None = N
     criteria = t.payout_criteria
     extract = rostered(eligible_rows(rows, settings), t, settings)
     payable = flagged(matched(extract, criteria), criteria).filter(F.col("package_flag") == "N")
-    catalogue = rule_catalogue(criteria)
-    priced = special_unit_value(attach_criterion(payable, catalogue, PRICING_COLUMNS), criteria)
+    priced = attach_pricing(payable, rule_catalogue(criteria), PRICING_COLUMNS)
     priced = expand_shares(priced, t.rule_shares, settings.as_of)
     priced = resolve_beneficiary(priced, t.people)
     priced = priced.withColumn("forecast_amount", priced_amount(truncate)).withColumn(
@@ -130,7 +128,7 @@ def raw_extract_rows(t: Tables, settings: RunSettings) -> DataFrame:
     criteria = t.payout_criteria
     extract = rostered(eligible_rows(rows, settings), t, settings)
     rows = flagged(matched(extract, criteria), criteria, zero_is_none=True)
-    rows = special_unit_value(attach_criterion(rows, rule_catalogue(criteria), ["calc_mode"]), criteria)
+    rows = attach_pricing(rows, rule_catalogue(criteria), ["calc_mode"])
     rows = expand_shares(rows, t.rule_shares, settings.as_of)
     rows = resolve_beneficiary(rows, t.people)
     tax = bounded_broadcast(t.people.select(F.col("person_id").alias("_tx"), F.col("tax_id").alias(

@@ -178,3 +178,13 @@ def test_origin_roots_follow_chains_and_stop_at_cycles(spark):
     assert got[5] == (5, 0)
     assert got[6] == (None, None) and got[7] == (None, None) and got[8] == (None, None)
     assert got[139] == (100, 39)
+
+
+def test_repeated_share_rows_do_not_double_rows(spark):
+    from paysplit.operators.rules import expand_shares
+
+    share = dict(rule_id=1, item_seq=1, share_pct=d(60), beneficiary="E", updated_at=T0)
+    shares = table(spark, "rule_shares", [share, share, dict(share, item_seq=2, share_pct=d(40))])
+    rows = spark.createDataFrame([(1, 1)], "line_id bigint, rule_id bigint")
+    out = sorted((r["item_seq"], r["share_pct"]) for r in expand_shares(rows, shares, dt.datetime(2026, 1, 1)).collect())
+    assert out == [(1, Decimal("60.00")), (2, Decimal("40.00"))]
