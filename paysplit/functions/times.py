@@ -8,9 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ts(value: dt.datetime) -> Column:
-    """A zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+def ts(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal, the same whatever the session or process time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``, computed on wall-clock values (no zone, no DST)."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
 def minute_or_default(col: Column, default: dt.datetime) -> Column:
@@ -25,8 +32,7 @@ def month_start(col: Column) -> Column:
 
 def whole_days(later: Column, earlier: Column) -> Column:
     """Whole days between two timestamps, rounded down."""
-    seconds = later.cast("timestamp").cast("double") - earlier.cast("timestamp").cast("double")
-    return F.floor(seconds / 86400).cast("int")
+    return F.floor(micros_between(earlier, later) / F.lit(86_400_000_000)).cast("int")
 
 
 def within(col: Column, start: dt.datetime | None, end: dt.datetime | None) -> Column:

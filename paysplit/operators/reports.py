@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysplit.functions.times import month_start, ts, whole_days
+from paysplit.functions.times import micros_between, month_start, ts, whole_days
 from paysplit.operators.rules import active_shares
 
 
@@ -54,9 +54,7 @@ def stage_durations(accounts: DataFrame) -> DataFrame:
     """Hours spent per closed, classified stage, per establishment and class."""
     stages = accounts.select("establishment_id", F.explode("stages").alias("s")).filter(
         F.col("s.started_at").isNotNull() & F.col("s.ended_at").isNotNull() & F.col("s.class_id").isNotNull())
-    micros = F.unix_micros(F.col("s.ended_at").cast("timestamp")) - F.unix_micros(
-        F.col("s.started_at").cast("timestamp"))
-    hours = micros.cast("double") / 3.6e9
+    hours = micros_between(F.col("s.started_at"), F.col("s.ended_at")).cast("double") / 3.6e9
     return (
         stages.select("establishment_id", F.col("s.class_id").alias("class_id"), hours.alias("hours"))
         .groupBy("establishment_id", "class_id")

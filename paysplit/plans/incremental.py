@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from paysplit.functions.times import ts
 from paysplit.operators.production import with_change_time
 from paysplit.plans import forecast as fc
 from paysplit.plans.runs import run_id_for
@@ -73,8 +74,8 @@ def changed_groups(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame
     window = RunSettings().with_window(start, end)
     rows = with_change_time(fc.changed_candidates(t, window))
     return (
-        rows.filter((F.col("change_time") >= F.lit(start).cast("timestamp_ntz"))
-                    & (F.col("change_time") <= F.lit(end).cast("timestamp_ntz"))
+        rows.filter((F.col("change_time") >= ts(start))
+                    & (F.col("change_time") <= ts(end))
                     & (F.col("performed_year") >= CHANGED_SINCE_YEAR))
         .select(*GROUP).distinct()
     )
@@ -100,8 +101,8 @@ def run_forecast_load(spark: SparkSession, base: str, store: str, run_start: dt.
         production = fc.all_production(t).join(groups, GROUP, "left_semi")
         rows = fc.forecast_stages(t, settings, rows=production).forecast
         tombs = groups.join(rows.select(*GROUP).distinct(), GROUP, "left_anti")
-    stamp = {"run_id": F.lit(run_id), "window_start": F.lit(rec.window_start).cast("timestamp_ntz"),
-             "window_end": F.lit(rec.window_end).cast("timestamp_ntz")}
+    stamp = {"run_id": F.lit(run_id), "window_start": ts(rec.window_start),
+             "window_end": ts(rec.window_end)}
     for name, df in (("rows", rows.select(*ROW_COLUMNS)), ("tombstones", tombs)):
         (df.withColumns(stamp).write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").parquet(f"{store}/{name}"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysplit.functions.times import ts
 from paysplit.operators.rules import active_shares, rule_catalogue, share_catalogue
 from paysplit.plans import forecast as fc
 from paysplit.settings import RunSettings
@@ -102,7 +103,7 @@ def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.da
     run_id = run_id_for(run_start)
     parts = fc.forecast_stages(t, settings)
     stamp = {"institution_id": F.lit(settings.institution),
-             "run_started_at": F.lit(run_start).cast("timestamp_ntz")}
+             "run_started_at": ts(run_start)}
     from paysplit.operators.denials import denial_ledger
 
     ledger = denial_ledger(t.return_denials, t.audit_findings, t.payouts, t.payout_batches, t.reference_codes,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from paysplit.functions.times import ts
 from paysplit.sources import landing
 
 # Raw extract columns in landing order, then the run stamps.
@@ -62,8 +63,8 @@ def raw_rows(extract: DataFrame, landing_path: str, institution: str, load_start
     stamped = extract.select(*RAW_EXTRACT_COLUMNS).withColumns({
         "file_name": F.lit(landing_path),
         "institution_id": F.lit(institution),
-        "load_start": F.lit(load_start).cast("timestamp_ntz"),
-        "ingested_at": F.lit(ingested_at).cast("timestamp_ntz"),
+        "load_start": ts(load_start),
+        "ingested_at": ts(ingested_at),
     })
     return as_text(stamped).select(*RAW_COLUMNS)
 

@@ -75,3 +75,15 @@ def test_mask_name_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["m"] for r in df.select(mask_name(F.col("v")).alias("m")).collect()]
     assert got == [python_mask(v) for v in values]
+
+
+@pytest.mark.parametrize("name", ["payout_release_lag", "account_stage_durations", "unreleased_payout_backlog",
+                                  "changed_production", "latest_return", "payout_forecast", "change_time"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    def rows(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        return Counter(map(tuple, getattr(jobs, name)(spark, sf001).collect()))
+    try:
+        assert rows("UTC") == rows("America/Sao_Paulo")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
