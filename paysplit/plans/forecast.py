@@ -21,6 +21,7 @@ from paysplit.operators.physicians import resolve_beneficiary, roster_physicians
 from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import eligible_rows, extract_columns, in_window, production_rows
 from paysplit.operators.rules import (
+    CALC_MODES,
     attach_pricing,
     expand_shares,
     known_mode,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysplit.functions.times import ts
-from paysplit.operators.rules import active_shares, rule_catalogue, share_catalogue
+from paysplit.operators.rules import active_shares, known_mode, rule_catalogue, share_catalogue
 from paysplit.plans import forecast as fc
 from paysplit.settings import RunSettings
 from paysplit.sources import landing
@@ -89,32 +89,49 @@ def run_counts(t: Tables, settings: RunSettings) -> DataFrame:
 
 
 def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.datetime, settings: RunSettings,
-                 fmt: str = "csv", max_records: int | None = None) -> str:
-    """One scheduled forecast run, landed, then committed.
-
-    Lands under ``out_root/{forecast,rejects,denials}/load_date=<run date>/run_id=<run id>``:
-    the forecast rows and the rows of unknown calculation modes, both
-    stamped with the institution and the run start, and the denial ledger
-    of the same window.  Only after the three writes succeed is the run
-    record appended to ``out_root/runs``; a run stopped earlier is invisible
-    to ``committed_run_ids`` and is simply redone.  Returns the run id.
+                 fmt: str = "csv", max_records: int | None = None) -> tuple[str, dict]:
+    """One scheduled forecast run, landed, then committed.  Returns the run id and its row counts.
+
+    The priced rows are computed once and landed in one pass under
+    ``out_root/forecast/kind={forecast,reject}/load_date=<run date>/run_id=<run id>``
+    (rows of unknown calculation modes are the rejects, without an amount),
+    stamped with the institution and the run start; the denial ledger of the
+    same window lands under ``out_root/denials``.  Row counts per kind and
+    calculation mode are observed during that same write, not by extra
+    jobs.  Only after both writes succeed is the run record appended to
+    ``out_root/runs``; a run stopped earlier is invisible to
+    ``committed_run_ids`` and is simply redone.
     """
+    from pyspark.sql import Observation
+
+    from paysplit.operators.denials import denial_ledger
+
     t = Tables(spark, base)
     run_id = run_id_for(run_start)
     parts = fc.forecast_stages(t, settings)
-    stamp = {"institution_id": F.lit(settings.institution),
-             "run_started_at": ts(run_start)}
-    from paysplit.operators.denials import denial_ledger
-
+    known = known_mode(F.col("calc_mode"))
+    rows = parts.priced.select(
+        *[c for c in fc.FORECAST_COLUMNS if c != "forecast_amount"],
+        F.when(known, F.col("forecast_amount")).alias("forecast_amount"),
+        F.when(known, "forecast").otherwise("reject").alias("kind"),
+    ).withColumns({"institution_id": F.lit(settings.institution), "run_started_at": ts(run_start)})
+    counts = Observation(f"counts-{run_id}")
+    modes = sorted(fc.CALC_MODES)
+    observed = rows.observe(counts, F.count(F.lit(1)).alias("rows"),
+                            F.count(F.when(F.col("kind") == "reject", 1)).alias("rejected"),
+                            F.count(F.when(known & F.col("calc_mode").isNull(), 1)).alias("mode_null"),
+                            *[F.count(F.when(F.col("calc_mode") == m, 1)).alias(f"mode_{m}") for m in modes])
+    landing.land_run(observed, f"{out_root}/forecast", run_start, run_id, fmt, max_records, split_by=("kind",))
     ledger = denial_ledger(t.return_denials, t.audit_findings, t.payouts, t.payout_batches, t.reference_codes,
                            settings)
-    for name, df in (("forecast", parts.forecast), ("rejects", parts.rejects), ("denials", ledger)):
-        landing.land_run(df.withColumns(stamp), f"{out_root}/{name}", run_start, run_id, fmt, max_records)
+    landing.land_run(ledger.withColumns({"institution_id": F.lit(settings.institution),
+                                         "run_started_at": ts(run_start)}),
+                     f"{out_root}/denials", run_start, run_id, fmt, max_records)
     record = spark.createDataFrame(
         [(run_id, run_start, settings.window_start, settings.window_end)],
         "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, window_end timestamp_ntz")
     record.coalesce(1).write.mode("append").parquet(f"{out_root}/runs")
-    return run_id
+    return run_id, dict(counts.get)
 
 
 def committed_run_ids(spark: SparkSession, out_root: str) -> set[str]:

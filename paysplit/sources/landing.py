@@ -76,12 +76,16 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
 
 
 def land_run(df: DataFrame, root: str, run_start: dt.datetime, run_id: str, fmt: str = "csv",
-             max_records: int | None = None) -> None:
-    """Land ``df`` under ``root/load_date=<run date>/run_id=<run id>``, replacing only that run's partition."""
+             max_records: int | None = None, split_by: tuple[str, ...] = ()) -> None:
+    """Land ``df`` under ``root/[<split_by>=…/]load_date=<run date>/run_id=<run id>``, replacing only that run.
+
+    ``split_by`` names columns of ``df`` that become leading partition
+    folders, so one pass over the rows can land several outputs.
+    """
     stamped = df.withColumns({"load_date": F.lit(run_start.date()), "run_id": F.lit(run_id)})
     (
         _writer(stamped, fmt, max_records)
-        .partitionBy("load_date", "run_id")
+        .partitionBy(*split_by, "load_date", "run_id")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .save(root)

@@ -16,14 +16,16 @@ def test_forecast_run_lands_and_commits(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     start = dt.datetime(2026, 7, 1, 3, 0)
     settings = RunSettings(institution="inst-test")
-    run_id = runs.forecast_run(spark, sf0001, out, start, settings)
+    run_id, counts = runs.forecast_run(spark, sf0001, out, start, settings)
     assert runs.committed_run_ids(spark, out) == {run_id}
     parts = fc.forecast_stages(Tables(spark, sf0001), settings)
-    landed = landing.read_landed(spark, f"{out}/forecast", "csv", parts.forecast.schema)
+    landed = landing.read_landed(spark, f"{out}/forecast/kind=forecast", "csv", parts.forecast.schema)
     assert Counter(map(tuple, landed.select(*parts.forecast.columns).collect())) == Counter(
         map(tuple, parts.forecast.collect()))
-    rejects = landing.read_landed(spark, f"{out}/rejects", "csv", parts.rejects.schema)
-    assert rejects.count() == parts.rejects.count()
+    rejects = landing.read_landed(spark, f"{out}/forecast/kind=reject", "csv", parts.forecast.schema)
+    assert rejects.count() == parts.rejects.count() == counts["rejected"]
+    assert counts["rows"] == parts.forecast.count() + parts.rejects.count()
+    assert sum(v for k, v in counts.items() if k.startswith("mode_")) == parts.forecast.count()
     ledger = jobs.denial_ledger(spark, sf0001, settings)
     assert landing.read_landed(spark, f"{out}/denials", "csv", ledger.schema).count() == ledger.count()
 
