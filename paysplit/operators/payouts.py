@@ -55,7 +55,7 @@ def release_lag(payouts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def origin_roots(spark_df_payouts: DataFrame, checkpoint) -> DataFrame:
+def origin_roots(payouts: DataFrame, checkpoint) -> DataFrame:
     """Root payout and depth of every payout's chain of origin payouts.
 
     Pointer doubling: each round joins every payout with the current target
@@ -65,7 +65,7 @@ def origin_roots(spark_df_payouts: DataFrame, checkpoint) -> DataFrame:
     can only be in, or lead into, a cycle, and get NULL root and depth.
     ``checkpoint`` cuts the lineage between rounds (a reliable checkpoint).
     """
-    p = spark_df_payouts.select("payout_id", "origin_payout_id")
+    p = payouts.select("payout_id", "origin_payout_id")
     ids = p.select(F.col("payout_id").alias("_id"))
     # A step to an existing origin; otherwise the payout is its own root.
     first = (

@@ -15,7 +15,8 @@ ARRAY_SCHEMA = f"array<{PROFESSIONAL}>"
 WRAPPED_SCHEMA = f"struct<data: array<{PROFESSIONAL}>>"
 
 
-def _parsed(feed: DataFrame) -> DataFrame:
+def parsed_deliveries(feed: DataFrame) -> DataFrame:
+    """Each delivery with ``entries``: its professionals as an array, NULL when the payload does not parse."""
     payload = F.col("payload")
     is_array = F.ltrim(payload).startswith("[")
     opts = {"mode": "PERMISSIVE"}
@@ -30,7 +31,7 @@ def roster_entries(feed: DataFrame) -> DataFrame:
     tax_id is the entry's cpf as delivered (a JSON number becomes its
     digits); missing or empty gives NULL.
     """
-    return _parsed(feed).filter(F.col("entries").isNotNull()).select(
+    return parsed_deliveries(feed).filter(F.col("entries").isNotNull()).select(
         "delivery_id", "institution_id", "received_at",
         F.posexplode("entries").alias("position", "entry"),
     ).select(
@@ -42,7 +43,7 @@ def roster_entries(feed: DataFrame) -> DataFrame:
 
 def bad_deliveries(feed: DataFrame) -> DataFrame:
     """Deliveries whose payload does not parse as a roster."""
-    return _parsed(feed).filter(F.col("entries").isNull()).select(
+    return parsed_deliveries(feed).filter(F.col("entries").isNull()).select(
         "delivery_id", "institution_id", "received_at", F.lit("payload does not parse").alias("reason"))
 
 

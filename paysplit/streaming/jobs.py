@@ -135,7 +135,7 @@ def roster_stream_current(spark: SparkSession, source: str, sink: str, checkpoin
     current and are written to ``sink/bad``.
     """
     feed = _source(spark, "roster_feed", source, files_per_batch)
-    parsed = roster._parsed(feed)
+    parsed = roster.parsed_deliveries(feed)
     good = parsed.filter(F.col("entries").isNotNull())
     latest = good.groupBy("institution_id").agg(F.max_by(
         F.struct("delivery_id", "received_at", "entries"), F.struct("received_at", "delivery_id")).alias("d"))
