@@ -82,13 +82,15 @@ def performers(lines: DataFrame, keep_unnamed: bool = False) -> DataFrame:
     )
 
 
-def released_payouts(payouts: DataFrame) -> DataFrame:
+def released_payouts(payouts: DataFrame, principal_reversals: bool = False) -> DataFrame:
     """Released payouts with their largest matching released reversal.
 
     A reversal of a payout is a released payout of status exactly ``E`` with
     the same batch, line, participant and performer, the performer being the
     physician or else the participant number as text.  Equality never
-    matches NULL, so payouts of principals (NULL partic_seq) never show one.
+    matches NULL, so payouts of principals (NULL partic_seq) never show one;
+    ``principal_reversals`` compares the participant null-safely instead, so
+    principal payouts are matched to principal reversals too.
     """
     performer = F.coalesce(F.col("physician_id"), F.col("partic_seq").cast("string"))
     released = payouts.filter(F.col("released_at").isNotNull()).withColumn("performer", performer)
@@ -96,11 +98,17 @@ def released_payouts(payouts: DataFrame) -> DataFrame:
         released.filter(F.col("status") == "E")
         .groupBy("batch_id", "line_id", "partic_seq", "performer")
         .agg(F.max("released_value").alias("reversal_value"))
+        .select(*[F.col(c).alias(f"_r_{c}") for c in ("batch_id", "line_id", "partic_seq", "performer")],
+                "reversal_value")
     )
+    same_partic = (F.col("partic_seq").eqNullSafe(F.col("_r_partic_seq")) if principal_reversals
+                   else F.col("partic_seq") == F.col("_r_partic_seq"))
+    on = ((F.col("batch_id") == F.col("_r_batch_id")) & (F.col("line_id") == F.col("_r_line_id")) & same_partic
+          & (F.col("performer") == F.col("_r_performer")))
     return (
-        released.join(reversals, ["batch_id", "line_id", "partic_seq", "performer"], "left")
+        released.join(reversals, on, "left")
+        .drop("_r_batch_id", "_r_line_id", "_r_partic_seq", "_r_performer", "performer")
         .withColumn("is_reversed", F.when(F.col("reversal_value").isNotNull(), "S").otherwise("N"))
-        .drop("performer")
     )
 
 

@@ -188,3 +188,16 @@ def test_repeated_share_rows_do_not_double_rows(spark):
     rows = spark.createDataFrame([(1, 1)], "line_id bigint, rule_id bigint")
     out = sorted((r["item_seq"], r["share_pct"]) for r in expand_shares(rows, shares, dt.datetime(2026, 1, 1)).collect())
     assert out == [(1, Decimal("60.00")), (2, Decimal("40.00"))]
+
+
+def test_principal_reversals_when_matched_null_safely(spark):
+    from paysplit.operators.production import released_payouts
+
+    pays = table(spark, "payouts", [
+        dict(payout_id=1, line_id=1, batch_id=9, partic_seq=None, physician_id="p1", released_at=T0,
+             performed_at=T0, updated_at=T0, released_value=d(10)),
+        dict(payout_id=2, line_id=1, batch_id=9, partic_seq=None, physician_id="p1", released_at=T0, status="E",
+             performed_at=T0, updated_at=T0, released_value=d(10)),
+    ])
+    got = {r["payout_id"]: r["is_reversed"] for r in released_payouts(pays, principal_reversals=True).collect()}
+    assert got == {1: "S", 2: "S"}
