@@ -31,11 +31,6 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Data
     return df
 
 
-def null_as(col, value):
-    """``col`` with NULL replaced by the literal ``value``."""
-    return F.coalesce(col, F.lit(value))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow source scan over every core before CPU-heavy row work.
 

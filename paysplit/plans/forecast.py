@@ -139,11 +139,6 @@ def raw_extract_rows(t: Tables, settings: RunSettings) -> DataFrame:
     return rows.select(*RAW_EXTRACT_COLUMNS)
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column rendered as text; NULL stays NULL."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
 def changed_candidates(t: Tables, settings: RunSettings) -> DataFrame:
     """Production rows of every line that may have changed in the window.
 
