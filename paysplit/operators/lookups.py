@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import digits_number
-from paysplit.operators.common import bounded_broadcast
+from paysplit.operators.common import BROADCAST_LIMIT_BYTES, bounded_broadcast
 
 
 def code_table(codes: DataFrame, domain: str, value: str = "label", alias: str | None = None) -> DataFrame:
@@ -174,35 +174,52 @@ __all__ = [
 ]
 
 
-def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFrame) -> DataFrame:
+def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFrame,
+                  broadcast_limit: int | None = None) -> DataFrame:
     """Price-list edition in force at admission for each account; 0 when none.
 
     ``editions`` has (establishment_id, insurer_id, category_id, valid_from,
     edition).  An account takes the edition of its establishment, insurer
     and category with the latest ``valid_from`` on or before its encounter's
-    admission (ties: the highest edition).  This is an as-of join.  Edition
-    lists are a small dimension, so when their estimated size is bounded they
-    are grouped per key and broadcast, and each account picks from its key's
-    list with no shuffle of the accounts.  Past the bound, accounts and
-    editions are merged into one time-ordered stream per key and each account
-    takes the last edition seen, a windowed scan instead of a range join.
+    admission (ties: the highest edition).  This is an as-of join, done
+    without a range join and without a window over the accounts:
+
+    * when the per-key edition lists are small enough to broadcast (checked
+      against ``broadcast_limit``), each account picks from its key's list
+      in place, with no shuffle of the accounts;
+    * otherwise editions are summarised per key and calendar month (the last
+      edition of the month, the one in force before it, and the month's
+      own editions), each (key, month) that accounts fall in is resolved
+      against that small summary, and accounts join it on (key, month), an
+      equi-join that adaptive execution splits if one key is hot.
     """
     keys = ["establishment_id", "insurer_id", "category_id"]
     acc = accounts.select("account_id", "encounter_id", *keys).join(
         encounters.select("encounter_id", "admitted_at"), "encounter_id", "left")
+    at = F.col("admitted_at")
     lists = editions.groupBy(*keys).agg(F.collect_list(F.struct("valid_from", "edition")).alias("_eds"))
-    small = bounded_broadcast(lists)
+    small = bounded_broadcast(lists, BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit)
+    zero = F.lit(0).cast("bigint")
     if small is not lists:
-        at = F.col("admitted_at")
         best = F.array_max(F.filter("_eds", lambda e: e["valid_from"] <= at))
-        return acc.join(small, keys, "left").select(
-            "account_id", F.coalesce(best["edition"], F.lit(0).cast("bigint")).alias("edition"))
+        return acc.join(small, keys, "left").select("account_id", F.coalesce(best["edition"], zero).alias("edition"))
+
     from pyspark.sql import Window
 
-    events = acc.select("account_id", *keys, F.col("admitted_at").alias("t"), F.lit(1).alias("kind"),
-                        F.lit(None).cast("bigint").alias("edition")).unionByName(
-        editions.select(F.lit(None).cast("bigint").alias("account_id"), *keys, F.col("valid_from").alias("t"),
-                        F.lit(0).alias("kind"), F.col("edition").cast("bigint")))
-    w = Window.partitionBy(*keys).orderBy("t", "kind", "edition").rowsBetween(Window.unboundedPreceding, 0)
-    return events.withColumn("_ed", F.last("edition", ignorenulls=True).over(w)).filter(
-        F.col("kind") == 1).select("account_id", F.coalesce("_ed", F.lit(0).cast("bigint")).alias("edition"))
+    def month(c):
+        return F.trunc(F.to_date(c), "month")
+    ed = editions.select(*keys, F.struct("valid_from", "edition").alias("e"), month(F.col("valid_from")).alias("_m"))
+    per_month = ed.groupBy(*keys, "_m").agg(F.max("e").alias("_last"), F.collect_list("e").alias("_eds"))
+    before = Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    per_month = per_month.withColumn("_before", F.max("_last").over(before))
+    cells = acc.select(*keys, month(at).alias("_am")).filter(F.col("_am").isNotNull()).distinct()
+    resolved = (
+        cells.join(per_month, keys).filter(F.col("_m") <= F.col("_am"))
+        .groupBy(*keys, "_am")
+        .agg(F.max_by(F.struct("_m", "_last", "_before", "_eds"), "_m").alias("r"))
+    )
+    best = F.when(F.col("r._m") == F.col("_am"), F.greatest(
+        F.col("r._before"), F.array_max(F.filter("r._eds", lambda e: e["valid_from"] <= at)))).otherwise(
+        F.col("r._last"))
+    return acc.withColumn("_am", month(at)).join(resolved, [*keys, "_am"], "left").select(
+        "account_id", F.coalesce(best["edition"], zero).alias("edition"))
