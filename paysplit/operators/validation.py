@@ -91,6 +91,8 @@ def table_checks(t: Tables, name: str) -> DataFrame:
 def source_validation(spark: SparkSession, base: str, tables=TABLES, quarantine: str | None = None) -> DataFrame:
     """Check every source table; raise on a schema mismatch; optionally write breaking rows to ``quarantine``.
 
+    ``quarantine`` must be a new folder; nothing existing is replaced.
+
     ``quarantine`` receives, per table, the rows with a NULL key and the
     orphan rows, each under ``<quarantine>/<table>/<rule>``.
     """
@@ -100,7 +102,7 @@ def source_validation(spark: SparkSession, base: str, tables=TABLES, quarantine:
     if quarantine:
         for name in tables:
             df = getattr(t, name)
-            df.filter(F.col(df.columns[0]).isNull()).write.mode("overwrite").parquet(
+            df.filter(F.col(df.columns[0]).isNull()).write.parquet(
                 f"{quarantine}/{name}/null_key")
-            orphans(t, name).write.mode("overwrite").parquet(f"{quarantine}/{name}/orphan")
+            orphans(t, name).write.parquet(f"{quarantine}/{name}/orphan")
     return reduce(DataFrame.unionByName, [table_checks(t, name) for name in tables])

@@ -51,8 +51,8 @@ def _writer(df: DataFrame, fmt: str, max_records: int | None):
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", max_records: int | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` in one of the landing formats."""
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` to a new ``path`` in one of the landing formats; an existing path is an error."""
     _writer(df, fmt, max_records).mode(mode).save(path)
 
 

@@ -142,8 +142,8 @@ def bronze_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def bronze_load(raw: DataFrame, bronze_path: str, rejects_path: str) -> DataFrame:
-    """Write the typed bronze table and the rejects (one write each) and return the rejects as written."""
+    """Write the typed bronze table and the rejects (one write each, to new folders); return the rejects."""
     bronze, rejects = bronze_split(raw)
-    bronze.write.mode("overwrite").parquet(bronze_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    bronze.write.parquet(bronze_path)
+    rejects.write.parquet(rejects_path)
     return raw.sparkSession.read.parquet(rejects_path)

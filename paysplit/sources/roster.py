@@ -50,11 +50,11 @@ def bad_deliveries(feed: DataFrame) -> DataFrame:
 def roster_scan(feed: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Tax ids of every professional of every parsable delivery.
 
-    With ``quarantine``, the deliveries whose payload does not parse are
-    written there (replacing earlier reports) so they can be re-delivered.
+    With ``quarantine`` (a new folder), the deliveries whose payload does not
+    parse are written there so they can be re-delivered.
     """
     if quarantine:
-        bad_deliveries(feed).write.mode("overwrite").parquet(quarantine)
+        bad_deliveries(feed).write.parquet(quarantine)
     return roster_entries(feed).select("delivery_id", "institution_id", "position", "tax_id")
 
 
