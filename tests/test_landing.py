@@ -12,6 +12,7 @@ import pytest
 from paysplit.sources import landing, layers
 
 SCHEMA = "id bigint, name string, amount decimal(15,2), at timestamp_ntz"
+# made-up rows with pipes, quotes, line breaks, non-ASCII text, NULLs and an empty text
 ROWS = [
     (1, "Ana | \"Bia\"\nsegunda linha", Decimal("1.05"), dt.datetime(2025, 1, 2, 3, 4, 5, 123456)),
     (2, "São João ção", None, None),

@@ -1,4 +1,7 @@
-"""Hand-worked relational cases: packages, payouts, denials, change windows and origin chains."""
+"""Hand-worked relational cases: packages, payouts, denials, change windows and origin chains.
+
+All ids, people and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

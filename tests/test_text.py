@@ -12,6 +12,7 @@ def one(spark, fn, value, kind="string"):
     return spark.createDataFrame([(value,)], f"v {kind}").select(fn(F.col("v")).alias("o")).first()["o"]
 
 
+# the names below are made up for the test
 @pytest.mark.parametrize("name, masked", [
     ("Ana", "A."),
     ("Maria da Silva", "M. S."),
@@ -39,6 +40,7 @@ def test_clean_text(spark, text, cleaned):
     assert one(spark, clean_text, text) == cleaned
 
 
+# made-up tax ids
 @pytest.mark.parametrize("tax_id, padded", [
     ("123", "00000000123"), ("12345678901", "12345678901"), ("123.456.789-01", "123.456.789-01"), (None, None),
 ])
