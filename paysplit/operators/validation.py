@@ -68,6 +68,17 @@ def orphans(t: Tables, name: str) -> DataFrame:
     return flagged.filter(missing).select(*df.columns)
 
 
+def repeat_candidates(df: DataFrame) -> DataFrame:
+    """Rows whose 64-bit hash of every column occurs more than once.
+
+    Only (hash, count) pairs are shuffled to find them, so whole rows are
+    shuffled for the exact comparison only when they may be repeats.
+    """
+    h = F.xxhash64(*df.columns)
+    shared = df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return df.withColumn("_h", h).join(shared.select("_h"), "_h", "left_semi").drop("_h")
+
+
 def table_checks(t: Tables, name: str) -> DataFrame:
     """``(table_name, rule, bad_rows, total_rows)`` for one table."""
     df = getattr(t, name)
@@ -78,7 +89,8 @@ def table_checks(t: Tables, name: str) -> DataFrame:
         dup = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
                .filter(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows")))
         parts.append(dup.withColumn("rule", F.lit("duplicate_key")))
-    repeated = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    repeated = (repeat_candidates(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1)
                 .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("bad_rows")))
     parts.append(repeated.withColumn("rule", F.lit("repeated_row")))
     parts.append(orphans(t, name).agg(F.count(F.lit(1)).alias("bad_rows")).withColumn("rule", F.lit("orphan")))

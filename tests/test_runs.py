@@ -59,3 +59,16 @@ def test_source_validation_reports_every_rule(spark, sf0001):
     assert ("procedure_lines", "duplicate_key") in by and ("rule_shares", "duplicate_key") not in by
     assert all(r["bad_rows"] <= r["total_rows"] for r in out)
     assert by[("procedure_lines", "null_key")]["bad_rows"] == 0
+
+
+def test_repeated_rows_are_counted_exactly(spark, odd):
+    from pyspark.sql import functions as F
+
+    from paysplit.operators.validation import table_checks
+
+    t = Tables(spark, odd)
+    for name in ("return_denials", "audit_findings", "reference_codes", "procedure_lines"):
+        df = getattr(t, name)
+        expected = df.count() - df.distinct().count()
+        got = table_checks(t, name).filter(F.col("rule") == "repeated_row").first()["bad_rows"]
+        assert got == expected, name
