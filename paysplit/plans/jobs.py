@@ -18,6 +18,7 @@ from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import payout_reversals as reversal_values
 from paysplit.operators.production import (
     changed_rows,
+    extract_columns,
     eligible_lines,
     eligible_rows,
     performers,
@@ -372,8 +373,10 @@ def payout_reconciliation(spark: SparkSession, base: str, settings: RunSettings
 
 def physician_statement(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = _t(spark, base)
-    return reports.physician_statement(fc.payout_forecast(t, settings), fc.production_extract(t, settings),
-                                       ledger(t, settings))
+    # Statement rows exist only for executors of the forecast, who are all rostered, so the forecast's own
+    # rostered extract holds every production row the statement sums: no second pass over production.
+    parts = fc.forecast_stages(t, settings)
+    return reports.physician_statement(parts.forecast, extract_columns(parts.extract), ledger(t, settings))
 
 
 def denied_forecast_lines(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
