@@ -7,6 +7,8 @@ of silently changing types downstream.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +94,14 @@ TABLE_DDL = {
 TABLES = tuple(TABLE_DDL)
 
 
+@functools.lru_cache(maxsize=None)
+def _schema_json(name: str) -> str:
+    return StructType.fromDDL(TABLE_DDL[name]).json()
+
+
 def table_schema(name: str) -> StructType:
-    return StructType.fromDDL(TABLE_DDL[name])
+    """The declared schema of a source table (a fresh object; the DDL is parsed once per process)."""
+    return StructType.fromJson(json.loads(_schema_json(name)))
 
 
 def table_path(base: str, name: str) -> str:
