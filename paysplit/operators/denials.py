@@ -38,15 +38,17 @@ def standing_returns(returns: DataFrame) -> DataFrame:
     )
 
 
-def latest_return(returns: DataFrame, start=None, end=None) -> DataFrame:
+def latest_return(returns: DataFrame, start=None, end=None, all_returns: DataFrame | None = None) -> DataFrame:
     """Denial lines of each line's latest standing return since 2024, then windowed.
 
     Candidates are lines of standing returns with a procedure code and a
     positive denied amount.  Ties and exact repeats all stay.  The window is
     applied after the latest return is chosen, so an out-of-window latest
-    return is never replaced by an earlier one.
+    return is never replaced by an earlier one.  Whether a return stands is
+    judged over ``all_returns`` when given (``returns`` may then hold only
+    the lines of interest, as long as it holds every row of those lines).
     """
-    standing = standing_returns(returns).select("return_id")
+    standing = standing_returns(returns if all_returns is None else all_returns).select("return_id")
     cand = (
         returns.join(standing, "return_id", "left_semi")
         .filter(F.col("proc_code").isNotNull() & (F.col("denied_value") > 0) & F.col("line_id").isNotNull())
@@ -62,7 +64,8 @@ def latest_return(returns: DataFrame, start=None, end=None) -> DataFrame:
                        "billed_value", "denied_value", "reason_code")
 
 
-def insurer_denials(returns: DataFrame, codes: DataFrame, start=None, end=None) -> DataFrame:
+def insurer_denials(returns: DataFrame, codes: DataFrame, start=None, end=None,
+                    all_returns: DataFrame | None = None) -> DataFrame:
     """Latest standing insurer denials per line, classified total, partial or inconsistent."""
     reasons = code_table(codes, "denial_reason", alias="_reason").withColumnRenamed("code", "_reason_code")
     b, d = F.col("billed_value"), F.col("denied_value")
@@ -71,7 +74,7 @@ def insurer_denials(returns: DataFrame, codes: DataFrame, start=None, end=None)
         .when(b < d, "Inconsistente").when(b == d, "Glosa Total").otherwise("Glosa Parcial")
     )
     return (
-        latest_return(returns, start, end)
+        latest_return(returns, start, end, all_returns)
         .join(reasons, F.col("reason_code") == F.col("_reason_code"), "left")
         .select(
             F.lit(1).alias("origin_id"), F.lit("CONVENIO").alias("origin"), "line_id",

@@ -91,29 +91,43 @@ def current_forecast(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- insurer denials --------------------------------------------------------------------------
 
+RETURN_BUCKETS = 64
+
+
 def denial_stream_ledger(spark: SparkSession, base: str, source: str, sink: str, checkpoint: str,
                          files_per_batch: int = 1, available_now: bool = True):
     """Keep each line's insurer denials (latest standing return, unbounded window) current.
 
-    A batch lands its return lines, then recomputes the lines it touched and
-    the lines of every return it reverses, since a reversal can bring an
-    earlier return back.  Exact repeated lines stay repeated.
+    A batch lands its return lines under ``sink/returns``, partitioned by a
+    hash bucket of the line, then recomputes the lines it touched and the
+    lines of every return it reverses, since a reversal can bring an
+    earlier return back.  Only the buckets of those lines are read back in
+    full; whether a return stands is judged from a narrow column scan of
+    every landed line.  Exact repeated lines stay repeated.
     """
     t = Tables(spark, base)
     schema = table_schema("return_denials")
+    landed_schema = StructType(list(schema.fields) + [StructField("bucket", LongType()),
+                                                      StructField("batch", LongType())])
+    bucket = F.pmod(F.xxhash64("line_id"), F.lit(RETURN_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.partitionBy("batch")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{sink}/returns"))
-        landed = groups.accumulated(spark, f"{sink}/returns", _with_batch(schema)).drop("batch")
+        (batch.withColumns({"bucket": bucket, "batch": F.lit(batch_id).cast("bigint")})
+         .write.partitionBy("bucket", "batch").option("partitionOverwriteMode", "dynamic")
+         .mode("overwrite").parquet(f"{sink}/returns"))
+        landed = groups.accumulated(spark, f"{sink}/returns", landed_schema)
         reversed_ids = batch.select(F.col("reverses_return_id").alias("return_id")).filter(
             F.col("return_id").isNotNull())
         touched = (
             batch.select("line_id")
-            .unionByName(landed.join(reversed_ids, "return_id", "left_semi").select("line_id"))
+            .unionByName(landed.select("return_id", "line_id").join(reversed_ids, "return_id", "left_semi")
+                         .select("line_id"))
             .filter(F.col("line_id").isNotNull()).distinct()
         )
-        rows = denials.insurer_denials(landed, t.reference_codes).join(touched, "line_id", "left_semi")
+        buckets = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+        lines = landed.filter(F.col("bucket").isin(buckets)).join(touched, "line_id", "left_semi")
+        rows = denials.insurer_denials(lines.drop("bucket", "batch"), t.reference_codes,
+                                       all_returns=landed.drop("bucket", "batch"))
         groups.write_batch(rows.select(*DENIAL_STREAM_COLUMNS), touched, f"{sink}/ledger", batch_id)
 
     return _run(_source(spark, "return_denials", source, files_per_batch), handle, checkpoint, available_now)
