@@ -104,11 +104,12 @@ def forecast_stages(t: Tables, settings: RunSettings, rows: DataFrame | None = N
     criteria = t.payout_criteria
     extract = rostered(eligible_rows(rows, settings), t, settings)
     payable = flagged(matched(extract, criteria), criteria).filter(F.col("package_flag") == "N")
-    priced = attach_pricing(payable, rule_catalogue(criteria), PRICING_COLUMNS)
+    # Mask once per production row, before shares multiply the rows; the clear name goes no further.
+    masked = payable.withColumn("patient_name_masked", mask_name(F.col("patient_name"))).drop("patient_name")
+    priced = attach_pricing(masked, rule_catalogue(criteria), PRICING_COLUMNS)
     priced = expand_shares(priced, t.rule_shares, settings.as_of)
     priced = resolve_beneficiary(priced, t.people)
-    priced = priced.withColumn("forecast_amount", priced_amount(truncate)).withColumn(
-        "patient_name_masked", mask_name(F.col("patient_name")))
+    priced = priced.withColumn("forecast_amount", priced_amount(truncate))
     known = known_mode(F.col("calc_mode"))
     forecast = priced.filter(known).select(*FORECAST_COLUMNS)
     rejects = priced.filter(~known).select(*[c for c in FORECAST_COLUMNS if c != "forecast_amount"])
@@ -129,13 +130,13 @@ def raw_extract_rows(t: Tables, settings: RunSettings) -> DataFrame:
     criteria = t.payout_criteria
     extract = rostered(eligible_rows(rows, settings), t, settings)
     rows = flagged(matched(extract, criteria), criteria, zero_is_none=True)
+    rows = rows.withColumn("patient_name_masked", mask_name(F.col("patient_name"))).drop("patient_name")
     rows = attach_pricing(rows, rule_catalogue(criteria), ["calc_mode"])
     rows = expand_shares(rows, t.rule_shares, settings.as_of)
     rows = resolve_beneficiary(rows, t.people)
     tax = bounded_broadcast(t.people.select(F.col("person_id").alias("_tx"), F.col("tax_id").alias(
         "executor_tax_id")))
-    rows = rows.join(tax, F.col("executor_id") == F.col("_tx"), "left").withColumn(
-        "patient_name_masked", mask_name(F.col("patient_name")))
+    rows = rows.join(tax, F.col("executor_id") == F.col("_tx"), "left")
     return rows.select(*RAW_EXTRACT_COLUMNS)
 
 
