@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysplit.llm import quality_rules
+from paysplit.llm import language, perplexity, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _remainder(divisor: int) -> Column:
+    """A fixed split of the documents: the checksum of the id's digits modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of them, ``held_out``, teach nothing."""
+    docs = _table(spark, folder, "documents")
+    profiles = language.fit_profiles(docs.where(_remainder(3) != 1))
+    return language.identify_language(docs, profiles).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
 def rule_based_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Document counts, base rule and learned verdict of every document."""
     docs = _table(spark, folder, "documents")
     trees = quality_rules.fit_quality_trees(docs, _table(spark, folder, "labels"))
     return quality_rules.apply_quality_rules(docs, trees)
+
+
+def fitted_perplexity(spark: SparkSession, docs: DataFrame, folder: str) -> perplexity.PerplexityModel:
+    """The classifier learned from documents labelled good and not toxic."""
+    labels = _table(spark, folder, "labels")
+    return perplexity.fit_perplexity(docs, labels.where("quality = 1 AND coalesce(toxic, 0) = 0"))
+
+
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is in its language's range."""
+    docs = _table(spark, folder, "documents")
+    return perplexity.classify_quality(docs, fitted_perplexity(spark, docs, folder))
