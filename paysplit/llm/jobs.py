@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysplit.llm import language, perplexity, quality_rules
+from paysplit.llm import language, mixing, perplexity, quality_rules, token_archive
+from paysplit.session import checkpoint_dir, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +45,30 @@ def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is in its language's range."""
     docs = _table(spark, folder, "documents")
     return perplexity.classify_quality(docs, fitted_perplexity(spark, docs, folder))
+
+
+#: Weights of the sources, in turn.
+SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Id, source and number of words of every document, counted once and kept with the checkpoints."""
+    return docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of the sources takes from every document."""
+    checkpoint_dir(spark)
+    return mixing.mix_sources(document_sizes(_table(spark, folder, "documents")), SOURCE_WEIGHTS)
+
+
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to archives and return what the files hold of each."""
+    archives = work_dir(spark, "token-archives")
+    token_archive.write_archives(_table(spark, folder, "documents"), archives, tokenizer_file())
+    return token_archive.read_archives(spark, archives)
