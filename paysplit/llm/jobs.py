@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysplit.llm import language, mixing, perplexity, quality_rules, token_archive
+from paysplit.llm import (
+    chunks, decontamination, language, mixing, perplexity, perspectives, quality_rules, token_archive,
+)
 from paysplit.session import checkpoint_dir, work_dir
 
 
@@ -72,3 +74,18 @@ def token_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "token-archives")
     token_archive.write_archives(_table(spark, folder, "documents"), archives, tokenizer_file())
     return token_archive.read_archives(spark, archives)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat part of a benchmark item, with the item."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with documents of lower ids."""
+    return chunks.repeated_passages(_table(spark, folder, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its speakers would have it as the assistant."""
+    return perspectives.rotate_perspectives(_table(spark, folder, "conversations"))
