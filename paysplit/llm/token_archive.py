@@ -12,10 +12,11 @@ Its text writer puts a fixed string after every record, and that string is itsel
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -37,12 +38,46 @@ _SEPARATOR = struct.pack("<II", _SKIPPABLE, 0)
 _FRAME = np.dtype([("offset", "<u8"), ("length", "<u4"), ("documents", "<u4"), ("crc", "<u4")])
 #: How byte-level tokenizers cut a text into words before they look for ids; no id spans two of these.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for texts of Latin-1 characters only, in half the time: letters, numbers and white space are spelled out.
+_LETTER, _NUMBER, _SPACE = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+_LATIN_WORD = re.compile(
+    f" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, then from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = dict(zip([*_PRINTABLE, *sorted(set(range(256)).difference(_PRINTABLE))],
                   [*_PRINTABLE, *range(256, 512)], strict=False))
 
 
+def _as_bytes(word: str) -> str:
+    """The word as byte-level vocabularies write it."""
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", chr(_BYTES[32]))
+    return word.encode().decode("latin-1").translate(_BYTES)
+
+
+def _words(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _WORD.findall(text)
+    return _LATIN_WORD.findall(text)
+
+
+class _Vocabulary(dict):
+    """Numbers of the words seen so far; a new word is encoded and gets the next one."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.ids, self.ends = encode, array("I"), array("q", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.ids.extend(self.encode(word))
+        self.ends.append(len(self.ids))
+        self[word] = number = len(self)
+        return number
+
+
 class Encoder:
     """Gives the ids that the tokenizer has for whole texts, but looks up each word once and remembers it."""
 
@@ -54,32 +89,27 @@ class Encoder:
         self._by_word = (settings["normalizer"] is None and settings["model"]["type"] == "BPE"
                          and before.get("type") == "ByteLevel" and not before["add_prefix_space"])
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self._known = _Vocabulary(self._encode_word)
+
+    def _encode_word(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(_as_bytes(word))]
 
-    def _forget(self) -> None:
-        self._number: dict[str, int] = {}
-        self._ids, self._ends = array("I"), array("q", [0])
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        if len(self._number) > MEMORY_WORDS or len(self._ids) > 8 * MEMORY_WORDS:
-            self._forget()
-        whole = {text for text in texts if not self._by_word or any(token in text for token in self._special)}
-        words = [[text] if text in whole else _WORD.findall(text) for text in texts]
-        for word in set(chain.from_iterable(words)).difference(self._number):
-            self._number[word] = len(self._number)
-            if word in whole:
-                self._ids.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
-            else:
-                found = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
-                self._ids.extend([token.id for token in found])
-            self._ends.append(len(self._ids))
-        numbers = np.fromiter(map(self._number.__getitem__, chain.from_iterable(words)), np.int64)
-        ends = np.frombuffer(self._ends, np.int64)
+        if not self._by_word or any(token in text for text in texts for token in self._special):
+            found = [self._encode_text(text) for text in texts]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
+        if len(self._known) > MEMORY_WORDS:
+            self._known = _Vocabulary(self._encode_word)
+        words = [_words(text) for text in texts]
+        numbers = np.fromiter(map(self._known.__getitem__, chain.from_iterable(words)), np.int64)
+        ends, known = np.frombuffer(self._known.ends, np.int64), np.frombuffer(self._known.ids or b"", np.uint32)
         sizes = ends[numbers + 1] - ends[numbers]
         stops = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(ends[numbers] - stops[:-1], sizes) + np.arange(stops[-1])
-        ids = np.frombuffer(self._ids, np.uint32)[places] if len(places) else np.empty(0, np.uint32)
+        ids = known[np.repeat(ends[numbers] - stops[:-1], sizes) + np.arange(stops[-1])]
         return ids, np.diff(stops[np.concatenate([[0], np.cumsum([len(found) for found in words])])])
 
 
@@ -189,14 +219,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per archived document, from the files: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` (its own ids with the end id) and ``ids_crc32`` (checksum of those as little-endian 32-bit integers).
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+             .where("length > 0").select("path", "content"))
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                ids, sizes, _ = read_table(content.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()]), pa.array([int(ids[0])]),
+                                                  pa.array([int(sizes.sum(dtype=np.int64))])], ["file", "first", "total"])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
                 archive = content.as_py()
-                if not archive:
-                    continue
                 ids, sizes, frames = read_table(archive)
                 plain = (read_frame(archive, frame).tobytes() for frame in frames)
                 checks, documents = [], 0
@@ -211,9 +247,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array(np.array(checks, np.int64))], ["path", "doc_id", "before", "n_tokens", "ids_crc32"])
 
     rows = found.mapInArrow(digests, "path string, doc_id long, before long, n_tokens long, ids_crc32 long")
-    files = rows.groupBy(F.col("path").alias("file")).agg(
-        F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first_id"))
-    earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = found.mapInArrow(totals, "file string, first long, total long")
+    earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return rows.join(files, rows.path == files.file).select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
