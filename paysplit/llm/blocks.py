@@ -45,8 +45,8 @@ def _base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Block]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES,
+                fold_case: bool = False) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Cut record batches into runs of rows with at most ``limit`` text bytes (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
@@ -58,12 +58,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             before = total[row - 1] if row else 0
             stop = max(row + 1, int(np.searchsorted(total, before + limit, side="right")))
             part = batch.slice(row, stop - row)
-            yield part, Block(part.column(column))
+            yield part, Block(part.column(column), fold_case)
             row = stop
 
 
 class Block:
-    """The texts of some documents.  Words are runs of bytes other than the six ASCII white-space characters."""
+    """The texts of some documents.  Words are runs of bytes other than the six ASCII white-space characters.
+
+    With ``fold_case`` the letters A to Z are lower case.
+    """
 
     def __init__(self, texts: pa.Array, fold_case: bool = False):
         texts = pc.fill_null(texts, "")
@@ -120,6 +123,13 @@ class Block:
         """The hash of each word."""
         return self.span_hashes(*self.spans)
 
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The words with these numbers, as strings."""
+        starts, ends = (x[which] for x in self.spans)
+        stops = np.concatenate([[0], np.cumsum(ends - starts)])
+        data = self.data[np.repeat(starts - stops[:-1], ends - starts) + np.arange(stops[-1])]
+        return pa.StringArray.from_buffers(len(which), pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(data))
+
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``length`` words within a document, and the index of each run's first word."""
         words = self.words

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.llm import (
-    chunks, decontamination, language, mixing, perplexity, perspectives, quality_rules, token_archive,
+    chunks, decontamination, language, lattice, mixing, perplexity, perspectives, quality_rules, token_archive,
 )
 from paysplit.session import checkpoint_dir, work_dir
 
@@ -76,6 +76,15 @@ def token_archives(spark: SparkSession, folder: str) -> DataFrame:
     return token_archive.read_archives(spark, archives)
 
 
+def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of them, ``held_out``, teach nothing."""
+    checkpoint_dir(spark)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = lattice.score_texts(_table(spark, folder, "documents"), _remainder(7) != 2, vocabulary)
+    return scores.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat part of a benchmark item, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
