@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.llm.blocks import Block, mix, text_blocks
+from paysplit.llm.filters import hash_filter, may_contain
 
 #: Places of a seed's words.
 MASKS = np.array([(0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 4, 5, 7)])
 #: Words of an item that are looked at together, and the share of them that a leak repeats.
 OVERLAP_WORDS = 13
 LEAST_SHARE = 0.8
-#: Bits of the filter that spares most documents' seeds the join.  Its size is the same for every benchmark.
-FILTER_BITS = 26
 
 _SEED_COLUMNS = "id {kind}, place int, mask int, seed long"
 
@@ -44,16 +43,14 @@ def _seeds(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
     """The seeds of the texts (``id``, ``text``) that the filter lets through, and the place of their first words."""
-    shared = texts.sparkSession.sparkContext.broadcast(filter_bits)  # 2 ** FILTER_BITS bits at most
+    shared = texts.sparkSession.sparkContext.broadcast(filter_bits)  # of a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for part, whole in text_blocks(batches, "text"):
-            block = Block(part.column("text"), fold_case=True)
+        for part, block in text_blocks(batches, "text", fold_case=True):
             for mask, at, seeds in _seeds(block):
                 if known is not None:
-                    slot = seeds >> np.uint64(64 - FILTER_BITS)
-                    passed = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    passed = may_contain(known, seeds)
                     at, seeds = at[passed], seeds[passed]
                 row = block.word_row[at]
                 yield pa.RecordBatch.from_arrays(
@@ -65,17 +62,6 @@ def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
     return texts.mapInArrow(run, _SEED_COLUMNS.format(kind=kind))
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit array with a 1 for the first bits of every seed."""
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
-    cells = (seeds.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
-             .agg(F.bit_or(bit).alias("bits")).toPandas())
-    found = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    found[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-    return found
-
-
 def _best_overlap(hits: np.ndarray, item_words: int, overlap_words: int) -> tuple[int, int]:
     """Most words that the hits prove within ``overlap_words`` of the item, and where those begin."""
     covered = np.zeros(item_words, np.int64)
@@ -101,7 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     items = items.where(length > int(MASKS.max()))
     seeds = _seed_rows(items, None)
     lengths = items.groupBy("id").agg(F.max(length).alias("item_words"))
-    known = _seed_filter(seeds)
+    known = hash_filter(seeds.select("seed"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     hits = _seed_rows(texts, known).join(
         seeds.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "mask", "seed"), ["seed", "mask"])

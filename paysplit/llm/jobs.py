@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.llm import (
-    chunks, decontamination, language, lattice, mixing, perplexity, perspectives, quality_rules, token_archive,
+    chunks,
+    decontamination,
+    language,
+    lattice,
+    mixing,
+    ngram_join,
+    perplexity,
+    perspectives,
+    quality_rules,
+    token_archive,
 )
 from paysplit.session import checkpoint_dir, work_dir
 
@@ -76,6 +85,12 @@ def token_archives(spark: SparkSession, folder: str) -> DataFrame:
     return token_archive.read_archives(spark, archives)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of partners of every document, by similarity of its word n-grams."""
+    checkpoint_dir(spark)
+    return ngram_join.join_similar(_table(spark, folder, "documents"))
+
+
 def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a seventh of them, ``held_out``, teach nothing."""
     checkpoint_dir(spark)
