@@ -1,8 +1,9 @@
 """Payout pricing by calculation mode.
 
-All arithmetic is exact decimal; the amount is rounded half-even to cents
-once, at the end.  Percentages are 100 = whole, so they are scaled by the
-decimal literal 0.01 rather than divided (division would widen the type).
+All arithmetic is exact decimal and each mode's amount is rounded half-even to
+cents once.  Percentages are 100 = whole, so they are scaled by the decimal
+literal 0.01 rather than divided, and kept to their four decimals: a wider type
+would make Spark cut the product's last digits before the rounding.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _pct(rate: Column) -> Column:
-    return rate * F.lit("0.01").cast("decimal(3,2)")
+    return (rate * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(5,4)")
 
 
 def payout_amount(mode: Column, share_pct: Column, quantity: Column, proc_value: Column,
@@ -20,7 +22,7 @@ def payout_amount(mode: Column, share_pct: Column, quantity: Column, proc_value:
                   rate_procedure: Column, rate_physician: Column, rate_anaesthetist: Column,
                   rate_materials: Column, rate_assistants: Column, rate_operating_cost: Column,
                   fixed_value: Column, special_unit_value: Column, truncate: bool = True) -> Column:
-    """Forecast amount of one share row, before rounding is applied by ``round_cents``.
+    """Forecast amount of one share row in cents.
 
     P: as K when the procedure rate is not 0, else share times the sum of
     component value times rate over physician, anaesthetist, materials,
@@ -43,12 +45,13 @@ def payout_amount(mode: Column, share_pct: Column, quantity: Column, proc_value:
         + operating_cost_value * _pct(rate_operating_cost)
     )
     return (
-        F.when(mode.isNull(), F.lit(0))
-        .when(mode == "P", F.when(rate_procedure != 0, by_procedure).otherwise(components * share))
-        .when(mode == "V", fixed_value * quantity * share)
-        .when(mode == "K", by_procedure)
-        .when(mode == "U", -(fixed_value * quantity))
-        .when(mode == "R", unit * quantity * share)
+        F.when(mode.isNull(), round_cents(F.lit(0)))
+        .when(mode == "P", F.when(rate_procedure != 0, round_cents(by_procedure)).otherwise(
+            round_cents(components * share)))
+        .when(mode == "V", round_cents(fixed_value * quantity * share))
+        .when(mode == "K", round_cents(by_procedure))
+        .when(mode == "U", round_cents(-(fixed_value * quantity)))
+        .when(mode == "R", round_cents(unit * quantity * share))
     )
 
 
@@ -58,15 +61,15 @@ def round_cents(amount: Column) -> Column:
 
 
 def priced_amount(truncate: bool = True) -> Column:
-    """``payout_amount`` over the standard column names, rounded to cents."""
+    """``payout_amount`` over the standard column names."""
     c = F.col
-    return round_cents(payout_amount(
+    return payout_amount(
         c("calc_mode"), c("share_pct"), c("quantity"), c("proc_value"), c("physician_value"),
         c("participant_value"), c("anaesthetist_value"), c("materials_value"), c("assistants_value"),
         c("operating_cost_value"), c("rate_procedure"), c("rate_physician"), c("rate_anaesthetist"),
         c("rate_materials"), c("rate_assistants"), c("rate_operating_cost"), c("fixed_value"),
         c("special_unit_value"), truncate,
-    ))
+    )
 
 
 def billed_payout(payout_value: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,43 @@ def test_unknown_modes_are_rejected(spark):
     df = spark.createDataFrame([("P",), ("Z",), ("p",), (None,), ("R",)], "m string")
     kept = [r["m"] for r in df.filter(known_mode(F.col("m"))).collect()]
     assert sorted(kept, key=str) == sorted(["P", None, "R"], key=str)
+
+
+@pytest.mark.parametrize("changes", [
+    {"calc_mode": "V", "fixed_value": "0.01", "quantity": "0.75", "share_pct": "66.67"},
+    {"calc_mode": "K", "proc_value": "1.00", "rate_procedure": "0.75", "share_pct": "66.67"},
+    {"calc_mode": "P", "physician_value": "0", "anaesthetist_value": "1.00", "rate_anaesthetist": "0.75",
+     "materials_value": "0", "assistants_value": "0", "operating_cost_value": "0", "share_pct": "66.67"},
+])
+def test_no_digit_is_lost_before_the_rounding(spark, changes):
+    """Each amount is 0.00500025 and rounds up to a cent."""
+    assert price(spark, **changes) == Decimal("0.01")
+
+
+def test_random_amounts_equal_decimal_arithmetic(spark):
+    chance = random.Random(4)
+
+    def money():
+        return Decimal(chance.randint(0, 999_999)) / 100
+
+    for mode in "VKP":
+        rows = [{**BASE, "calc_mode": mode, **{c: money() for c in MONEY if c != "special_unit_value"},
+                 **{c: Decimal(chance.randint(0, 9_999)) / 100 for c in RATES}} for _ in range(200)]
+        if mode == "P":
+            rows = [{**r, "rate_procedure": Decimal(0), "rate_physician": r["rate_physician"] // 1} for r in rows]
+        names = [*MONEY, *RATES]
+        frame = spark.createDataFrame([(k, *(str(r[c]) if r[c] is not None else None for c in names))
+                                       for k, r in enumerate(rows)], "k int, " + ", ".join(f"{c} string" for c in names))
+        typed = frame.select("k", F.lit(mode).alias("calc_mode"), *[F.col(c).cast("decimal(15,2)").alias(c) for c in MONEY],
+                             *[F.col(c).cast("decimal(5,2)").alias(c) for c in RATES])
+        for k, amount in typed.select("k", priced_amount()).collect():
+            r, share = rows[k], rows[k]["share_pct"] / 100
+            doctor = r["participant_value"] if r["participant_value"] > 0 else r["physician_value"]
+            exact = {
+                "V": r["fixed_value"] * r["quantity"] * share,
+                "K": r["proc_value"] * r["rate_procedure"] / 100 * share,
+                "P": share / 100 * (doctor * r["rate_physician"] + sum(
+                    r[f"{part}_value"] * r[f"rate_{part}"] for part in (
+                        "anaesthetist", "materials", "assistants", "operating_cost"))),
+            }[mode]
+            assert amount == exact.quantize(Decimal("0.01"), ROUND_HALF_EVEN), (mode, r)
