@@ -21,8 +21,13 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 
 def minute_or_default(col: Column, default: dt.datetime) -> Column:
-    """Truncate to the minute; NULL becomes ``default``."""
-    return F.date_trunc("minute", F.coalesce(col, ts(default))).cast("timestamp_ntz")
+    """Truncate to the minute; NULL becomes ``default``.
+
+    Seconds are taken off the wall-clock value: ``date_trunc`` would pass through the session's time zone and move
+    times that its clock changes skip.
+    """
+    time = F.coalesce(col, ts(default))
+    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time))
 
 
 def month_start(col: Column) -> Column:

@@ -7,7 +7,7 @@ shuffles only the small per-line maxima rather than sorting whole groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import clip
@@ -98,13 +98,14 @@ def latest_audit(audits: DataFrame) -> DataFrame:
     )
 
 
-def latest_audit_history(audits: DataFrame, since=None) -> DataFrame:
-    """Each line's latest audit entry (highest audit id over all its audits), then on or after ``since``.
+def latest_audit_history(history: DataFrame, since=None) -> DataFrame:
+    """Each line's highest-numbered step in the audit history, if it is on or after ``since``.
 
-    The latest entry is chosen before the date filter, so an entry before
+    The latest step is chosen before the date filter, so one before
     ``since`` is never replaced by an older one in range.
     """
-    return latest_audit(audits).filter(within(F.col("audited_at"), since, None))
+    top = history.groupBy("line_id").agg(F.max("history_id").alias("history_id"))
+    return history.join(top, ["line_id", "history_id"]).filter(within(F.col("history_at"), since, None))
 
 
 def _labelled_audits(audits: DataFrame, codes: DataFrame, start, end) -> DataFrame:
@@ -217,34 +218,50 @@ def denial_ledger_all_audits(returns: DataFrame, audits: DataFrame, payouts: Dat
     )
 
 
-def denial_percentages(audits: DataFrame, start=None) -> DataFrame:
-    """Oldest ledger form: denied and reported amounts as percentages of the billed amount.
+def denial_percentage(original: Column, denied: Column, reported: Column) -> Column:
+    """Denied part of the original amount in percent, two decimals.
 
-    From each line's latest audit since ``start`` (lower bound only): the
-    denied amount (billed minus adjusted) and the reported (adjusted) amount
-    as percentages of the billed amount, two decimals.  The result is 1 when
-    either percentage is at least 100, else the reported percentage when it
-    lies between 0 and 100, else the denied percentage; a 0 result reads as
-    NULL unless both amounts are 0.  Rows are distinct.
+    1 when the denied or the reported amount is all of it or more, else the
+    reported percentage when it lies between 0 and 100, else the denied one.
+    A result of 0 reads as NULL unless both amounts are 0; so does any
+    percentage of an original amount of 0.
     """
-    rows = latest_audit_history(audits, start)
-    b, a = F.col("billed_value"), F.col("adjusted_value")
-    denied = b - a
-    divisor = F.when(b != 0, b)
-    denied_pct = F.round(F.try_divide(denied * 100, divisor), 2)
-    reported_pct = F.round(F.try_divide(a * 100, divisor), 2)
+    denied_pct = F.round(F.try_divide(denied * 100, original), 2)
+    reported_pct = F.round(F.try_divide(reported * 100, original), 2)
     pct = (
         F.when((denied_pct >= 100) | (reported_pct >= 100), F.lit(1))
         .when((reported_pct > 0) & (reported_pct < 100), reported_pct)
         .otherwise(denied_pct)
     )
-    both_zero = (denied == 0) & (a == 0)
-    pct = F.when((pct == 0) & ~both_zero, None).otherwise(pct)
-    return rows.select(
-        "line_id", "audit_id", "audit_kind", F.col("audited_at").alias("ref_time"),
-        denied.alias("denied_value"), a.alias("reported_value"), b.alias("billed_value"),
-        pct.cast("decimal(15,2)").alias("denial_pct"),
-    ).distinct()
+    return F.when((pct != 0) | ((denied == 0) & (reported == 0)), pct).cast("decimal(15,2)")
+
+
+def denial_percentages(history: DataFrame, lines: DataFrame, audits: DataFrame, payouts: DataFrame,
+                       batches: DataFrame, codes: DataFrame, start=None) -> DataFrame:
+    """Oldest ledger form: denials since ``start`` from insurers, audits and payout batches, without repeats.
+
+    Insurer denials are the latest steps of the audit history, with the
+    denied part in percent and the line's account.  Audits of every kind and
+    payout items only name their reason.
+    """
+    reasons = code_table(codes, "denial_reason", alias="_reason").withColumnRenamed("code", "reason_code")
+    none = F.lit(None)
+    insurer = (
+        latest_audit_history(history, start).join(lines.select("line_id", "account_id"), "line_id")
+        .join(reasons, "reason_code", "left")
+        .select(F.lit(1).alias("origin_id"), F.lit("CONVENIO").alias("origin"), "line_id", "account_id",
+                clip(F.col("_reason")).alias("reason"), F.lit("S").alias("is_denial"),
+                denial_percentage(F.col("original_value"), F.col("denied_value"), F.col("reported_value")).alias(
+                    "denial_pct"), F.col("history_at").alias("ref_time"))
+    )
+    audit = _labelled_audits(audits, codes, start, None).select(
+        F.lit(2).alias("origin_id"), F.lit("AUDITORIA").alias("origin"), "line_id",
+        none.cast("bigint").alias("account_id"), F.col("_reason").alias("reason"), F.lit("S").alias("is_denial"),
+        none.cast("decimal(15,2)").alias("denial_pct"), F.col("audited_at").alias("ref_time"))
+    payout = payout_denials(payouts, batches, codes, start, None).select(
+        "origin_id", "origin", "line_id", none.cast("bigint").alias("account_id"), "reason", "is_denial",
+        none.cast("decimal(15,2)").alias("denial_pct"), "ref_time")
+    return insurer.unionByName(audit).unionByName(payout).distinct()
 
 
 def distinct_denial_lines(returns: DataFrame) -> DataFrame:

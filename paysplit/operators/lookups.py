@@ -1,16 +1,15 @@
 """Attribute lookups: code labels, names, account, batch and encounter attributes.
 
-Code tables are tiny and of fixed size, so they are deduplicated, checked for
-conflicting labels and broadcast; a conflict raises instead of adding rows.
+Code tables are deduplicated and checked for conflicting labels before they are
+joined; a conflict raises instead of adding rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import digits_number
-from paysplit.operators.common import BROADCAST_LIMIT_BYTES, bounded_broadcast
 
 
 def code_table(codes: DataFrame, domain: str, value: str = "label", alias: str | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def code_table(codes: DataFrame, domain: str, value: str = "label", alias: str |
             .otherwise(F.col("v")).alias(alias),
         )
     )
-    return bounded_broadcast(one)
+    return one
 
 
 def attach_label(df: DataFrame, codes: DataFrame, domain: str, key, alias: str,
@@ -77,7 +76,7 @@ def fee_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
 
 def party_names(lines: DataFrame, people: DataFrame, encounters: DataFrame) -> DataFrame:
     """Names of each line's executor, reporting physician and patient."""
-    names = bounded_broadcast(people.select("person_id", "full_name"))
+    names = people.select("person_id", "full_name")
     ex = names.select(F.col("person_id").alias("_ex"), F.col("full_name").alias("executor_name"))
     rp = names.select(F.col("person_id").alias("_rp"), F.col("full_name").alias("report_physician_name"))
     enc = encounters.select("encounter_id", "patient_name")
@@ -116,9 +115,7 @@ def settlement_date(batches: DataFrame) -> DataFrame:
 
 def denial_check_setting(encounters: DataFrame, codes: DataFrame) -> DataFrame:
     """Whether denial status is checked for each encounter's establishment (S default)."""
-    setting = bounded_broadcast(
-        codes.filter(F.col("domain") == "denial_check").groupBy("code").agg(F.max("label").alias("flag"))
-    )
+    setting = codes.filter(F.col("domain") == "denial_check").groupBy("code").agg(F.max("label").alias("flag"))
     return (
         encounters.select("encounter_id", "establishment_id")
         .join(setting, F.col("establishment_id").cast("string") == F.col("code"), "left")
@@ -167,47 +164,28 @@ def billing_attributes(lines: DataFrame, accounts: DataFrame, payouts: DataFrame
     )
 
 
-__all__ = [
-    "code_table", "attach_label", "dimension_lookups", "code_labels", "fee_codes", "party_names",
-    "current_stage", "settlement_date", "denial_check_setting", "encounter_attributes",
-    "billing_attributes",
-]
-
-
-def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFrame,
-                  broadcast_limit: int | None = None) -> DataFrame:
+def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFrame) -> DataFrame:
     """Price-list edition in force at admission for each account; 0 when none.
 
     ``editions`` has (establishment_id, insurer_id, category_id, valid_from,
     edition).  An account takes the edition of its establishment, insurer
     and category with the latest ``valid_from`` on or before its encounter's
-    admission (ties: the highest edition).  This is an as-of join, done
-    without a range join and without a window over the accounts:
-
-    * when the per-key edition lists are small enough to broadcast (checked
-      against ``broadcast_limit``), each account picks from its key's list
-      in place, with no shuffle of the accounts;
-    * otherwise editions are summarised per key and calendar month (the last
-      edition of the month, the one in force before it, and the month's
-      own editions), each (key, month) that accounts fall in is resolved
-      against that small summary, and accounts join it on (key, month), an
-      equi-join that adaptive execution splits if one key is hot.
+    admission (ties: the highest edition).  This is an as-of join without a
+    range join and without a window over the accounts: editions are
+    summarised per key and calendar month (the last edition of the month,
+    the one in force before it, and the month's own editions), each
+    (key, month) that accounts fall in is resolved against that summary, and
+    accounts join it on (key, month), an equi-join that adaptive execution
+    splits if one key is hot.
     """
     keys = ["establishment_id", "insurer_id", "category_id"]
     acc = accounts.select("account_id", "encounter_id", *keys).join(
         encounters.select("encounter_id", "admitted_at"), "encounter_id", "left")
     at = F.col("admitted_at")
-    lists = editions.groupBy(*keys).agg(F.collect_list(F.struct("valid_from", "edition")).alias("_eds"))
-    small = bounded_broadcast(lists, BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit)
-    zero = F.lit(0).cast("bigint")
-    if small is not lists:
-        best = F.array_max(F.filter("_eds", lambda e: e["valid_from"] <= at))
-        return acc.join(small, keys, "left").select("account_id", F.coalesce(best["edition"], zero).alias("edition"))
-
-    from pyspark.sql import Window
 
     def month(c):
         return F.trunc(F.to_date(c), "month")
+
     ed = editions.select(*keys, F.struct("valid_from", "edition").alias("e"), month(F.col("valid_from")).alias("_m"))
     per_month = ed.groupBy(*keys, "_m").agg(F.max("e").alias("_last"), F.collect_list("e").alias("_eds"))
     before = Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
@@ -222,4 +200,4 @@ def price_edition(accounts: DataFrame, encounters: DataFrame, editions: DataFram
         F.col("r._before"), F.array_max(F.filter("r._eds", lambda e: e["valid_from"] <= at)))).otherwise(
         F.col("r._last"))
     return acc.withColumn("_am", month(at)).join(resolved, [*keys, "_am"], "left").select(
-        "account_id", F.coalesce(best["edition"], zero).alias("edition"))
+        "account_id", F.coalesce(best["edition"], F.lit(0).cast("bigint")).alias("edition"))

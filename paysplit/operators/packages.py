@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysplit.operators.common import bounded_broadcast
 
 
 def _package_candidates(criteria: DataFrame, key: str) -> DataFrame:
@@ -33,8 +32,8 @@ def with_package_markers(lines: DataFrame, criteria: DataFrame, role: str = "rol
     line whose role or insurer is NULL is never covered.  Validity dates are
     ignored.
     """
-    by_internal = bounded_broadcast(_package_candidates(criteria, "internal_proc_id"))
-    by_code = bounded_broadcast(_package_candidates(criteria, "proc_code"))
+    by_internal = _package_candidates(criteria, "internal_proc_id")
+    by_code = _package_candidates(criteria, "proc_code")
     cols = lines.columns
     joined = (
         lines.join(by_internal, F.col("internal_proc_id") == F.col("_pk_key_internal_proc_id"), "left")

@@ -55,50 +55,38 @@ def release_lag(payouts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def origin_roots(payouts: DataFrame, checkpoint) -> DataFrame:
+def origin_roots(payouts: DataFrame, keep) -> DataFrame:
     """Root payout and depth of every payout's chain of origin payouts.
 
-    Pointer doubling: each round joins every payout with the current target
-    of its target, so a chain of length L resolves in about log2(L) rounds,
-    each a distributed join.  Links to payouts that do not exist end a
-    chain.  Payouts whose chain still moves after ``log2(n) + 2`` rounds
-    can only be in, or lead into, a cycle, and get NULL root and depth.
-    ``checkpoint`` cuts the lineage between rounds (a reliable checkpoint).
+    Only payouts with an existing origin take part in the loop; the others
+    are roots.  By pointer doubling each round joins the payouts whose chain
+    still moves with the target of their target, so a chain of length L
+    resolves in about log2(L) rounds; finished payouts are set aside.  While
+    any chain can still end, some payout finishes in every round, so a round
+    in which none does leaves only payouts whose chain enters a cycle: their
+    root and depth are NULL.  ``keep`` stores a round's result and reads it
+    back, which cuts the lineage.
     """
-    p = payouts.select("payout_id", "origin_payout_id")
-    ids = p.select(F.col("payout_id").alias("_id"))
-    # A step to an existing origin; otherwise the payout is its own root.
-    first = (
-        p.join(ids, F.col("origin_payout_id") == F.col("_id"), "left")
-        .select(
-            "payout_id",
-            F.when(F.col("_id").isNotNull(), F.col("_id")).alias("next"),
-        )
-    )
-    state = first.select(
-        "payout_id",
-        F.coalesce("next", "payout_id").alias("target"),
-        F.when(F.col("next").isNotNull(), 1).otherwise(0).alias("depth"),
-        F.col("next").isNull().alias("done"),
-    )
-    state = checkpoint(state)
-    n = state.count()
-    rounds = max(1, n.bit_length() + 2)
-    for _ in range(rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+    links = payouts.select("payout_id", F.col("origin_payout_id").alias("target")).join(
+        payouts.select(F.col("payout_id").alias("target")), "target")
+    links = keep(links.select("payout_id", "target", F.lit(1).cast("bigint").alias("depth")))
+    linked = links.select(F.col("payout_id").alias("target"), F.lit(False).alias("done"))
+    state = keep(links.join(linked, "target", "left").select(
+        "payout_id", "target", "depth", F.coalesce("done", F.lit(True)).alias("done")))
+    finished, moving = state.filter("done"), state.filter("NOT done").count()
+    while moving:
+        ahead = state.select(F.col("payout_id").alias("target"), F.col("target").alias("next"),
+                             F.col("depth").alias("further"), F.col("done").alias("ends"))
+        moved = keep(state.filter("NOT done").join(ahead, "target").select(
+            "payout_id", F.col("next").alias("target"), (F.col("depth") + F.col("further")).alias("depth"),
+            F.col("ends").alias("done")))
+        finished = finished.unionByName(moved.filter("done"))
+        state = finished.unionByName(moved.filter("NOT done"))
+        left = moved.filter("NOT done").count()
+        if left == moving:
             break
-        nxt = state.select(F.col("payout_id").alias("_t"), F.col("target").alias("_tt"),
-                           F.col("depth").alias("_td"), F.col("done").alias("_tdone"))
-        state = checkpoint(
-            state.join(nxt, F.col("target") == F.col("_t"), "left").select(
-                "payout_id",
-                F.when(F.col("done"), F.col("target")).otherwise(F.col("_tt")).alias("target"),
-                F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("_td")).alias("depth"),
-                (F.col("done") | F.col("_tdone")).alias("done"),
-            )
-        )
-    return state.select(
-        "payout_id",
-        F.when(F.col("done"), F.col("target")).alias("root_id"),
-        F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
-    )
+        moving = left
+    roots = state.select("payout_id", F.when(F.col("done"), F.col("target")).alias("root"), "depth", "done")
+    return payouts.select("payout_id").join(roots, "payout_id", "left").select(
+        "payout_id", F.when(F.col("done").isNull(), F.col("payout_id")).otherwise(F.col("root")).alias("root_id"),
+        F.when(F.col("done").isNull(), 0).when(F.col("done"), F.col("depth")).cast("int").alias("depth"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import pad_tax_id
-from paysplit.operators.common import bounded_broadcast
 from paysplit.sources.roster import roster_entries
 
 
@@ -24,13 +23,13 @@ def roster_tax_ids(feed: DataFrame, delivery_id: int | None = None) -> DataFrame
 
 def roster_physicians(people: DataFrame, feed: DataFrame, delivery_id: int | None = None) -> DataFrame:
     """Physicians whose tax id appears, as exact text, on the roster delivery."""
-    ids = bounded_broadcast(roster_tax_ids(feed, delivery_id))
+    ids = roster_tax_ids(feed, delivery_id)
     return physician_directory(people).join(ids, "tax_id", "left_semi").select("person_id", "full_name", "tax_id")
 
 
 def executor_tax_id(lines: DataFrame, people: DataFrame) -> DataFrame:
     """Each line's executor tax id exactly as stored (NULL when unknown)."""
-    ids = bounded_broadcast(people.select(F.col("person_id").alias("executor_id"), "tax_id"))
+    ids = people.select(F.col("person_id").alias("executor_id"), "tax_id")
     return lines.filter(F.col("executor_id").isNotNull()).select("line_id", "executor_id").join(
         ids, "executor_id", "left").select("line_id", "executor_id", "tax_id")
 
@@ -43,7 +42,7 @@ def resolve_beneficiary(rows: DataFrame, people: DataFrame) -> DataFrame:
     to the executor.  The name falls back to the executor's; the tax id is
     zero-padded to 11 characters and NULL when the person is unknown.
     """
-    names = bounded_broadcast(people.select("person_id", "full_name", "tax_id"))
+    names = people.select("person_id", "full_name", "tax_id")
     executor = F.col("executor_id")
     pays_executor = F.col("item_seq").isNull() | F.col("beneficiary").isNull() | (F.col("beneficiary") == "E")
     beneficiary = F.when(pays_executor, executor).otherwise(F.coalesce(F.col("share_person_id"), executor))

@@ -29,9 +29,11 @@ PARTICIPANTS_TYPE = (
     "recorded_criterion_id: bigint, updated_at: timestamp_ntz>>"
 )
 
+
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(15,2)")
 
+
 # Columns of the enriched production extract, in output order.
 EXTRACT_COLUMNS = [
     "line_id", "partic_seq", "payout_id", "invoice_seq", "executor_id", "proc_code", "proc_origin",
@@ -151,7 +153,8 @@ def production_rows(lines: DataFrame, payouts: DataFrame, batches: DataFrame, ac
         .join(enc, "encounter_id")
     )
     rows = performers(base)
-    pay = released_payouts(payouts).select(
+    # Invoices join the payouts first: after the join to the lines, every row without a payout would share a NULL batch.
+    pay = released_payouts(payouts).join(batch_invoices(batches), "batch_id", "left").select(
         F.col("line_id"),
         F.col("partic_seq").isNull().alias("is_principal"),
         F.coalesce(F.col("partic_seq"), F.lit(0)).alias("payout_partic_key"),
@@ -159,13 +162,12 @@ def production_rows(lines: DataFrame, payouts: DataFrame, batches: DataFrame, ac
         F.col("physician_id").alias("payout_physician_id"),
         "released_value", F.col("status").alias("payout_status"),
         F.col("updated_at").alias("payout_updated_at"),
-        "reversal_value", "is_reversed",
+        "reversal_value", "is_reversed", "invoice_seq", "invoice_no", "invoice_updated_at",
     )
     rows = rows.withColumn("payout_partic_key", F.col("partic_seq"))
     joined = (
         rows.join(pay, ["line_id", "is_principal", "payout_partic_key"], "left")
         .drop("payout_partic_key")
-        .join(batch_invoices(batches), "batch_id", "left")
     )
     executor = F.when(F.col("is_principal"), F.coalesce("payout_physician_id", "line_executor_id")).otherwise(
         F.col("person_id"))

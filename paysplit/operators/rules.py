@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from paysplit.functions.text import clean_text
 from paysplit.functions.times import ts
-from paysplit.operators.common import bounded_broadcast
 
 # Calculation modes priced by the forecast; anything else (besides NULL) is rejected.
 CALC_MODES = ["P", "V", "K", "U", "R"]
@@ -138,7 +137,7 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     cols = rows.columns
     joined = rows
     for a, table in keyed.items():
-        joined = joined.join(bounded_broadcast(table), F.col(a).cast("string") == F.col(f"_key_{a}"), "left")
+        joined = joined.join(table, F.col(a).cast("string") == F.col(f"_key_{a}"), "left")
     joined = joined.withColumn("_cands_wild", wild.scalar())
     # One SQL expression: the JVM parses it in a single call, however many candidate lists there are.
     tests = [f"(c.{a} IS NULL OR c.{a} = {a})" for a in ["proc_code", "proc_origin", *MATCH_ATTRIBUTES]]
@@ -165,8 +164,8 @@ def special_unit_value(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     Looked up in the criterion's list of per-procedure values; a procedure
     listed twice takes the largest value; none gives NULL.
     """
-    values = bounded_broadcast(criteria.select(
-        F.col("criterion_id").alias("_sv_criterion"), F.col("special_values").alias("_sv")))
+    values = criteria.select(
+        F.col("criterion_id").alias("_sv_criterion"), F.col("special_values").alias("_sv"))
     return (
         rows.join(values, F.col("criterion_id") == F.col("_sv_criterion"), "left")
         .withColumn("special_unit_value", unit_value(F.col("_sv"), F.col("proc_code")))
@@ -183,7 +182,7 @@ def attach_pricing(rows: DataFrame, catalogue: DataFrame, columns: list[str]) ->
 
 def attach_criterion(rows: DataFrame, catalogue: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join catalogue ``columns`` of each row's criterion (broadcast)."""
-    cat = bounded_broadcast(catalogue.select(F.col("criterion_id").alias("_cat_criterion"), *columns))
+    cat = catalogue.select(F.col("criterion_id").alias("_cat_criterion"), *columns)
     return rows.join(cat, F.col("criterion_id") == F.col("_cat_criterion"), "left").drop("_cat_criterion")
 
 
@@ -192,9 +191,9 @@ def expand_shares(rows: DataFrame, shares: DataFrame, as_of: dt.datetime) -> Dat
 
     Adds item_seq, share_pct, beneficiary and share_person_id.
     """
-    active = bounded_broadcast(active_shares(shares, as_of).select(
+    active = active_shares(shares, as_of).select(
         F.col("rule_id").alias("_share_rule"), "item_seq", "share_pct", "beneficiary",
-        F.col("person_id").alias("share_person_id")))
+        F.col("person_id").alias("share_person_id"))
     return rows.join(active, F.col("rule_id") == F.col("_share_rule"), "left").drop("_share_rule")
 
 

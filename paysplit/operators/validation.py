@@ -79,42 +79,52 @@ def repeat_candidates(df: DataFrame) -> DataFrame:
     return df.withColumn("_h", h).join(shared.select("_h"), "_h", "left_semi").drop("_h")
 
 
+def duplicate_keys(df: DataFrame) -> DataFrame:
+    """Rows whose first column's value occurs more than once."""
+    key = df.columns[0]
+    shared = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).filter("_n > 1")
+    return df.join(shared.select(key), key, "left_semi")
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Every row that equals an earlier one in all columns: a row found n times is returned n - 1 times."""
+    found = repeat_candidates(df).groupBy(*df.columns).agg(F.count("*").alias("_n")).filter("_n > 1")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n")))).select(*df.columns)
+
+
+def breaking_rows(t: Tables, name: str) -> dict[str, DataFrame]:
+    """The rows of a table that break each rule which applies to it."""
+    df = getattr(t, name)
+    found = {"null_key": df.filter(F.col(df.columns[0]).isNull()), "repeated_row": repeated_rows(df),
+             "orphan": orphans(t, name)}
+    if name not in UNKEYED:
+        found["duplicate_key"] = duplicate_keys(df)
+    return found
+
+
 def table_checks(t: Tables, name: str) -> DataFrame:
     """``(table_name, rule, bad_rows, total_rows)`` for one table."""
     df = getattr(t, name)
-    key = df.columns[0]
-    total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    parts = [df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("bad_rows")).withColumn("rule", F.lit("null_key"))]
-    if name not in UNKEYED:
-        dup = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-               .filter(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows")))
-        parts.append(dup.withColumn("rule", F.lit("duplicate_key")))
-    repeated = (repeat_candidates(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") > 1)
-                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("bad_rows")))
-    parts.append(repeated.withColumn("rule", F.lit("repeated_row")))
-    parts.append(orphans(t, name).agg(F.count(F.lit(1)).alias("bad_rows")).withColumn("rule", F.lit("orphan")))
-    counts = reduce(DataFrame.unionByName, parts)
-    return counts.select(
-        F.lit(name).alias("table_name"), "rule", F.col("bad_rows").cast("bigint"),
-        total.scalar().cast("bigint").alias("total_rows"))
+    # One pass gives the total and the NULL keys.
+    totals = df.agg(F.count("*").alias("total_rows"), F.count_if(F.col(df.columns[0]).isNull()).alias("bad_rows"))
+    counts = [totals.select(F.lit("null_key").alias("rule"), "bad_rows")]
+    counts += [rows.agg(F.count("*").alias("bad_rows")).select(F.lit(rule).alias("rule"), "bad_rows")
+               for rule, rows in breaking_rows(t, name).items() if rule != "null_key"]
+    return reduce(DataFrame.unionByName, counts).select(
+        F.lit(name).alias("table_name"), "rule", "bad_rows", totals.select("total_rows").scalar().alias("total_rows"))
 
 
 def source_validation(spark: SparkSession, base: str, tables=TABLES, quarantine: str | None = None) -> DataFrame:
     """Check every source table; raise on a schema mismatch; optionally write breaking rows to ``quarantine``.
 
-    ``quarantine`` must be a new folder; nothing existing is replaced.
-
-    ``quarantine`` receives, per table, the rows with a NULL key and the
-    orphan rows, each under ``<quarantine>/<table>/<rule>``.
+    ``quarantine`` must be a new folder; nothing existing is replaced.  It
+    receives the rows that break each rule under ``<quarantine>/<table>/<rule>``.
     """
     t = Tables(spark, base)
     for name in tables:
         check_schema(t, name)
     if quarantine:
         for name in tables:
-            df = getattr(t, name)
-            df.filter(F.col(df.columns[0]).isNull()).write.parquet(
-                f"{quarantine}/{name}/null_key")
-            orphans(t, name).write.parquet(f"{quarantine}/{name}/orphan")
+            for rule, rows in breaking_rows(t, name).items():
+                rows.write.parquet(f"{quarantine}/{name}/{rule}")
     return reduce(DataFrame.unionByName, [table_checks(t, name) for name in tables])

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysplit.functions.text import mask_name
-from paysplit.operators.common import bounded_broadcast, spread
 from paysplit.operators.packages import package_flag, with_package_markers
 from paysplit.operators.physicians import resolve_beneficiary, roster_physicians
 from paysplit.operators.pricing import priced_amount
@@ -31,6 +30,7 @@ from paysplit.operators.rules import (
 from paysplit.functions.times import ts
 from paysplit.settings import CHANGED_SINCE_YEAR, NO_CHANGE_TIME, RunSettings
 from paysplit.sources.catalogue import Tables
+from paysplit.sources.layers import RAW_EXTRACT_COLUMNS
 
 FORECAST_COLUMNS = [
     "line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "rule_id", "criterion_id", "calc_mode",
@@ -38,12 +38,6 @@ FORECAST_COLUMNS = [
     "performed_at", "quantity", "share_pct", "forecast_amount",
 ]
 
-RAW_EXTRACT_COLUMNS = [
-    "line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "rule_id", "criterion_id", "calc_mode",
-    "executor_id", "executor_tax_id", "beneficiary_id", "patient_name_masked", "package_flag",
-    "special_unit_value", "share_pct",
-]
-
 PRICING_COLUMNS = [
     "calc_mode", "rate_procedure", "rate_physician", "rate_anaesthetist", "rate_materials", "rate_assistants",
     "rate_operating_cost", "fixed_value",
@@ -51,7 +45,7 @@ PRICING_COLUMNS = [
 
 
 def all_production(t: Tables) -> DataFrame:
-    return production_rows(spread(t.procedure_lines), t.payouts, t.payout_batches, t.accounts, t.encounters)
+    return production_rows(t.procedure_lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
 
 
 def production_extract(t: Tables, settings: RunSettings) -> DataFrame:
@@ -61,11 +55,15 @@ def production_extract(t: Tables, settings: RunSettings) -> DataFrame:
 
 def rostered(rows: DataFrame, t: Tables, settings: RunSettings) -> DataFrame:
     """Rows whose (final) executor is a physician on the roster delivery."""
-    roster = bounded_broadcast(
-        roster_physicians(t.people, t.roster_feed, settings.delivery_id).select(F.col("person_id").alias("_rp")))
+    roster = roster_physicians(t.people, t.roster_feed, settings.delivery_id).select(F.col("person_id").alias("_rp"))
     return rows.join(roster, F.col("executor_id") == F.col("_rp"), "left_semi")
 
 
+def without_clear_name(rows: DataFrame) -> DataFrame:
+    """Rows with the patient's first name and initials in place of the name."""
+    return rows.withColumn("patient_name_masked", mask_name(F.col("patient_name"))).drop("patient_name")
+
+
 def matched(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     """Attach the matched rule and criterion; the performer's own person is the executor matched."""
     swapped = rows.withColumnRenamed("executor_id", "_final_executor").withColumnRenamed(
@@ -86,6 +84,7 @@ class ForecastParts:
     """The stages of one forecast run, all lazy."""
 
     extract: DataFrame      # eligible production rows of rostered physicians in the window
+    checked: DataFrame      # the same rows with their rule and the package rule's verdict
     payable: DataFrame      # after the package rule
     priced: DataFrame       # every share row with its amount, unknown modes included
     forecast: DataFrame     # priced rows of known modes, in output columns
@@ -102,18 +101,18 @@ def forecast_stages(t: Tables, settings: RunSettings, rows: DataFrame | None = N
     if rows is None:
         rows = in_window(all_production(t), settings)
     criteria = t.payout_criteria
-    extract = rostered(eligible_rows(rows, settings), t, settings)
-    payable = flagged(matched(extract, criteria), criteria).filter(F.col("package_flag") == "N")
-    # Mask once per production row, before shares multiply the rows; the clear name goes no further.
-    masked = payable.withColumn("patient_name_masked", mask_name(F.col("patient_name"))).drop("patient_name")
-    priced = attach_pricing(masked, rule_catalogue(criteria), PRICING_COLUMNS)
+    # Mask once per production row, before shares multiply the rows and before a run keeps any of them.
+    extract = without_clear_name(rostered(eligible_rows(rows, settings), t, settings))
+    checked = flagged(matched(extract, criteria), criteria)
+    payable = checked.filter(F.col("package_flag") == "N")
+    priced = attach_pricing(payable, rule_catalogue(criteria), PRICING_COLUMNS)
     priced = expand_shares(priced, t.rule_shares, settings.as_of)
     priced = resolve_beneficiary(priced, t.people)
     priced = priced.withColumn("forecast_amount", priced_amount(truncate))
     known = known_mode(F.col("calc_mode"))
     forecast = priced.filter(known).select(*FORECAST_COLUMNS)
     rejects = priced.filter(~known).select(*[c for c in FORECAST_COLUMNS if c != "forecast_amount"])
-    return ForecastParts(extract, payable, priced, forecast, rejects)
+    return ForecastParts(extract, checked, payable, priced, forecast, rejects)
 
 
 def payout_forecast(t: Tables, settings: RunSettings) -> DataFrame:
@@ -128,14 +127,13 @@ def raw_extract_rows(t: Tables, settings: RunSettings) -> DataFrame:
     """
     rows = in_window(all_production(t), settings)
     criteria = t.payout_criteria
-    extract = rostered(eligible_rows(rows, settings), t, settings)
+    extract = without_clear_name(rostered(eligible_rows(rows, settings), t, settings))
     rows = flagged(matched(extract, criteria), criteria, zero_is_none=True)
-    rows = rows.withColumn("patient_name_masked", mask_name(F.col("patient_name"))).drop("patient_name")
     rows = attach_pricing(rows, rule_catalogue(criteria), ["calc_mode"])
     rows = expand_shares(rows, t.rule_shares, settings.as_of)
     rows = resolve_beneficiary(rows, t.people)
-    tax = bounded_broadcast(t.people.select(F.col("person_id").alias("_tx"), F.col("tax_id").alias(
-        "executor_tax_id")))
+    tax = t.people.select(F.col("person_id").alias("_tx"), F.col("tax_id").alias(
+        "executor_tax_id"))
     rows = rows.join(tax, F.col("executor_id") == F.col("_tx"), "left")
     return rows.select(*RAW_EXTRACT_COLUMNS)
 

@@ -7,8 +7,8 @@ A store folder holds three tables:
   empty (no longer eligible, rostered or payable), partitioned by ``run_id``;
 * ``runs``: one record per committed run (its id, start and window).
 
-A run writes its rows and tombstones first, replacing only its own
-partitions, and appends its run record last.  Readers see only runs with a
+A run writes its rows and tombstones first, each to its own folder, and
+appends its run record last.  Readers see only runs with a
 record, so a run stopped before its commit leaves nothing visible and is
 simply redone by the next call; a committed run is never recomputed.
 
@@ -27,17 +27,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from paysplit.functions.times import ts
-from paysplit.operators.production import with_change_time
+from paysplit.operators.production import production_rows, with_change_time
 from paysplit.plans import forecast as fc
 from paysplit.plans.runs import run_id_for
 from paysplit.settings import CHANGED_SINCE_YEAR, FULL_LOAD_START, INCREMENTAL_OVERLAP, RunSettings
+from paysplit.session import stored
 from paysplit.sources.catalogue import Tables
+from paysplit.sources.storage import read_if_present
 
 GROUP = ["line_id", "partic_seq"]
 ROW_COLUMNS = ["line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "forecast_amount"]
+STAMPS = "window_start timestamp_ntz, window_end timestamp_ntz, run_id string"
+TABLE_SCHEMAS = {
+    "rows": "line_id bigint, partic_seq int, payout_id bigint, invoice_seq bigint, item_seq bigint, "
+            f"forecast_amount decimal(15,2), {STAMPS}",
+    "tombstones": f"line_id bigint, partic_seq int, {STAMPS}",
+    "runs": "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, window_end timestamp_ntz, kind string",
+}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -49,16 +57,13 @@ class RunRecord:
     kind: str
 
 
-def _runs_path(store: str) -> str:
-    return f"{store}/runs"
-
-
 def committed_runs(spark: SparkSession, store: str) -> DataFrame | None:
     """The run records of committed runs, or ``None`` before the first commit."""
-    try:
-        return spark.read.parquet(_runs_path(store))
-    except AnalysisException:
-        return None
+    return read_if_present(spark, f"{store}/runs", TABLE_SCHEMAS["runs"])
+
+
+def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{store}/{name}")
 
 
 def _mark(runs: DataFrame | None) -> tuple[set[str], dt.datetime | None]:
@@ -94,29 +99,27 @@ def run_forecast_load(spark: SparkSession, base: str, store: str, run_start: dt.
     if mark is None:
         rec = RunRecord(run_id, run_start, full_start, run_start, "full")
         rows = fc.forecast_stages(t, settings.with_window(full_start, run_start)).forecast
-        tombs = rows.limit(0).select(*GROUP)
     else:
         rec = RunRecord(run_id, run_start, mark - INCREMENTAL_OVERLAP, run_start, "incremental")
-        groups = changed_groups(t, rec.window_start, rec.window_end)
-        production = fc.all_production(t).join(groups, GROUP, "left_semi")
-        rows = fc.forecast_stages(t, settings, rows=production).forecast
-        tombs = groups.join(rows.select(*GROUP).distinct(), GROUP, "left_anti")
-    stamp = {"run_id": F.lit(run_id), "window_start": ts(rec.window_start),
-             "window_end": ts(rec.window_end)}
-    for name, df in (("rows", rows.select(*ROW_COLUMNS)), ("tombstones", tombs)):
-        (df.withColumns(stamp).write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(f"{store}/{name}"))
-    record = spark.createDataFrame([dataclasses.astuple(rec)],
-                                   "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, "
-                                   "window_end timestamp_ntz, kind string")
-    record.coalesce(1).write.mode("append").parquet(_runs_path(store))
+        groups = stored(changed_groups(t, rec.window_start, rec.window_end), "changed-groups")
+        lines = t.procedure_lines.join(groups.select("line_id").distinct(), "line_id", "left_semi")
+        production = production_rows(lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
+        rows = fc.forecast_stages(t, settings, rows=production.join(groups, GROUP, "left_semi")).forecast
+    stamp = {"window_start": ts(rec.window_start), "window_end": ts(rec.window_end)}
+    own = f"{store}/rows/run_id={run_id}"
+    rows.select(*ROW_COLUMNS).withColumns(stamp).write.mode("overwrite").parquet(own)
+    delivered = spark.read.parquet(own).select(*GROUP).distinct()
+    emptied = delivered.limit(0) if mark is None else groups.join(delivered, GROUP, "left_anti")
+    emptied.withColumns(stamp).write.mode("overwrite").parquet(f"{store}/tombstones/run_id={run_id}")
+    record = spark.createDataFrame([dataclasses.astuple(rec)], TABLE_SCHEMAS["runs"])
+    record.coalesce(1).write.mode("append").parquet(f"{store}/runs")
     return rec
 
 
 def committed_rows(spark: SparkSession, store: str) -> DataFrame:
     """Rows of every committed run, with the run id and window."""
     runs = committed_runs(spark, store)
-    rows = spark.read.parquet(f"{store}/rows")
+    rows = _table(spark, store, "rows")
     return rows.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi").select(
         "run_id", "window_start", "window_end", *ROW_COLUMNS)
 
@@ -129,8 +132,8 @@ def current_snapshot(spark: SparkSession, store: str) -> DataFrame:
     the group key; the run records are tiny and broadcast.
     """
     runs = F.broadcast(committed_runs(spark, store).select("run_id", "run_start"))
-    rows = spark.read.parquet(f"{store}/rows").join(runs, "run_id")
-    tombs = spark.read.parquet(f"{store}/tombstones").join(runs, "run_id")
+    rows = _table(spark, store, "rows").join(runs, "run_id")
+    tombs = _table(spark, store, "tombstones").join(runs, "run_id")
     latest = (
         rows.select(*GROUP, "run_start").unionByName(tombs.select(*GROUP, "run_start"))
         .groupBy(*GROUP).agg(F.max("run_start").alias("run_start"))

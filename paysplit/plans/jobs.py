@@ -24,11 +24,10 @@ from paysplit.operators.production import (
     performers,
     with_change_time,
 )
-from paysplit.operators.common import spread
 from paysplit.operators.validation import source_validation as validate_sources
 from paysplit.plans import forecast as fc
 from paysplit.plans import runs
-from paysplit.session import checkpoint_dir, work_dir
+from paysplit.session import stored, work_dir
 from paysplit.settings import DEFAULT_SETTINGS, RunSettings
 from paysplit.sources import roster
 from paysplit.sources.catalogue import Tables
@@ -44,7 +43,7 @@ def match_rows(t: Tables) -> DataFrame:
     """Every principal and participant of every line with its matched rule and criterion."""
     acc = t.accounts.select("account_id", "insurer_id", "establishment_id")
     enc = t.encounters.select("encounter_id", "encounter_type")
-    lines = spread(t.procedure_lines).drop("insurer_id").join(acc, "account_id", "left").join(
+    lines = t.procedure_lines.drop("insurer_id").join(acc, "account_id", "left").join(
         enc, "encounter_id", "left")
     rows = performers(lines, keep_unnamed=True).withColumnRenamed("person_id", "executor_id")
     return rules.match_rules(rows, t.payout_criteria)
@@ -146,6 +145,12 @@ def denial_check_setting(spark: SparkSession, base: str) -> DataFrame:
     return lookups.denial_check_setting(t.encounters, t.reference_codes)
 
 
+def price_edition(spark: SparkSession, base: str) -> DataFrame:
+    """Price-list edition in force at each account's admission."""
+    t = _t(spark, base)
+    return lookups.price_edition(t.accounts, t.encounters, t.price_editions)
+
+
 def package_rule_match(spark: SparkSession, base: str) -> DataFrame:
     """Whether package-item and package-header criteria cover each line."""
     t = _t(spark, base)
@@ -305,8 +310,8 @@ def latest_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_audit_history(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each line's latest audit entry, then on or after the window start."""
-    return denials.latest_audit_history(_t(spark, base).audit_findings, settings.window_start)
+    """Each line's latest step in the audit history, if it is on or after the window start."""
+    return denials.latest_audit_history(_t(spark, base).audit_history, settings.window_start)
 
 
 def latest_payout_item(spark: SparkSession, base: str) -> DataFrame:
@@ -353,8 +358,10 @@ def denial_ledger_all_audits(spark: SparkSession, base: str, settings: RunSettin
 
 
 def denial_percentages(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Denied and reported amounts as percentages of the billed amount."""
-    return denials.denial_percentages(_t(spark, base).audit_findings, settings.window_start)
+    """Denials of all origins since the window start, those of insurers as a percentage of the billed amount."""
+    t = _t(spark, base)
+    return denials.denial_percentages(t.audit_history, t.procedure_lines, t.audit_findings, t.payouts,
+                                      t.payout_batches, t.reference_codes, settings.window_start)
 
 
 def distinct_denial_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -377,8 +384,7 @@ def payout_release_lag(spark: SparkSession, base: str) -> DataFrame:
 
 def payout_origin_roots(spark: SparkSession, base: str) -> DataFrame:
     """Root and depth of every payout's chain of origin payouts."""
-    checkpoint_dir(spark)
-    return payouts.origin_roots(_t(spark, base).payouts, lambda df: df.checkpoint(eager=True))
+    return payouts.origin_roots(_t(spark, base).payouts, lambda df: stored(df, "payout-origins"))
 
 
 def unreleased_payout_backlog(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from paysplit.plans import forecast as fc
 from paysplit.settings import RunSettings
 from paysplit.sources import landing
 from paysplit.sources.catalogue import Tables
+from paysplit.sources.storage import read_if_present
 
 LANDED_COLUMNS = ["line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "forecast_amount"]
 
@@ -42,7 +43,8 @@ def audit_snapshot(t: Tables, settings: RunSettings, root: str, run_id: str) ->
     """Keep compressed copies of a run's priced production rows, rule catalogue and share catalogue.
 
     Each snapshot is written as Snappy Parquet under ``root/<snapshot>/run_id=<run id>``
-    (replacing only that run's partition) and counted from the written files.
+    (replacing only that run's folder) and counted from the written files.
+    Patients appear with their first name and initials only.
     """
     inputs = {
         "production": fc.forecast_stages(t, settings).extract,
@@ -51,11 +53,9 @@ def audit_snapshot(t: Tables, settings: RunSettings, root: str, run_id: str) ->
     }
     counts = []
     for name, df in inputs.items():
-        path = f"{root}/{name}"
-        (df.withColumn("run_id", F.lit(run_id)).write.partitionBy("run_id")
-         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-         .mode("overwrite").parquet(path))
-        written = t.spark.read.parquet(path).filter(F.col("run_id") == run_id)
+        path = f"{root}/{name}/run_id={run_id}"
+        df.write.option("compression", "snappy").mode("overwrite").parquet(path)
+        written = t.spark.read.parquet(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(run_id).alias("run_id"), F.lit(name).alias("snapshot"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
@@ -66,26 +66,30 @@ def run_counts(t: Tables, settings: RunSettings) -> DataFrame:
 
     Stages: extract, payable, rules, shares (active), forecast, rejected;
     then one ``mode`` row per calculation mode of the forecast (NULL mode
-    kept as a NULL ``calc_mode``).  All counts are aggregations of the same
-    lazy plan, so Spark reuses the shared scans and exchanges.
+    kept as a NULL ``calc_mode``).  Extract and payable rows are counted in
+    one pass, and forecast, rejected and mode rows in another.
     """
     parts = fc.forecast_stages(t, settings)
 
-    def count(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("calc_mode"), "row_count")
+    def stage(name: str, count: Column) -> Column:
+        return F.struct(F.lit(name).alias("stage"), F.lit(None).cast("string").alias("calc_mode"),
+                        F.coalesce(count, F.lit(0)).cast("bigint").alias("row_count"))
 
-    stages = [
-        count("extract", parts.extract),
-        count("payable", parts.payable),
-        count("rules", rule_catalogue(t.payout_criteria)),
-        count("shares", active_shares(t.rule_shares, settings.as_of)),
-        count("forecast", parts.forecast),
-        count("rejected", parts.rejects),
-        parts.forecast.groupBy("calc_mode").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("mode").alias("stage"), "calc_mode", "row_count"),
-    ]
-    return reduce(DataFrame.unionByName, stages)
+    def rows(df: DataFrame, *stages: Column) -> DataFrame:
+        return df.select(F.inline(F.array(*stages)))
+
+    known = known_mode(F.col("calc_mode"))
+    checked = parts.checked.agg(F.count("*").alias("extract"), F.count_if(F.col("package_flag") == "N").alias("payable"))
+    modes = parts.priced.groupBy("calc_mode").agg(F.count("*").alias("n"))
+    totals = modes.agg(F.sum(F.when(known, F.col("n"))).alias("forecast"), F.sum(F.when(~known, F.col("n"))).alias(
+        "rejected"))
+    return reduce(DataFrame.unionByName, [
+        rows(checked, stage("extract", F.col("extract")), stage("payable", F.col("payable"))),
+        rows(rule_catalogue(t.payout_criteria).agg(F.count("*").alias("n")), stage("rules", F.col("n"))),
+        rows(active_shares(t.rule_shares, settings.as_of).agg(F.count("*").alias("n")), stage("shares", F.col("n"))),
+        rows(totals, stage("forecast", F.col("forecast")), stage("rejected", F.col("rejected"))),
+        modes.filter(known).select(F.lit("mode").alias("stage"), "calc_mode", F.col("n").alias("row_count")),
+    ])
 
 
 def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.datetime, settings: RunSettings,
@@ -93,7 +97,7 @@ def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.da
     """One scheduled forecast run, landed, then committed.  Returns the run id and its row counts.
 
     The priced rows are computed once and landed in one pass under
-    ``out_root/forecast/kind={forecast,reject}/load_date=<run date>/run_id=<run id>``
+    ``out_root/forecast/load_date=<run date>/run_id=<run id>/kind={forecast,reject}``
     (rows of unknown calculation modes are the rejects, without an amount),
     stamped with the institution and the run start; the denial ledger of the
     same window lands under ``out_root/denials``.  Row counts per kind and
@@ -136,9 +140,5 @@ def forecast_run(spark: SparkSession, base: str, out_root: str, run_start: dt.da
 
 def committed_run_ids(spark: SparkSession, out_root: str) -> set[str]:
     """Ids of the runs whose landing was committed."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        return {r["run_id"] for r in spark.read.parquet(f"{out_root}/runs").select("run_id").collect()}
-    except AnalysisException:
-        return set()
+    runs = read_if_present(spark, f"{out_root}/runs", "run_id string")
+    return set() if runs is None else {r["run_id"] for r in runs.collect()}

@@ -89,9 +89,21 @@ TABLE_DDL = {
     ),
     "reference_codes": "domain string, code string, label string, number bigint",
     "roster_feed": "delivery_id bigint, institution_id string, received_at timestamp_ntz, payload string",
+    "price_editions": (
+        "establishment_id bigint, insurer_id bigint, category_id string, valid_from timestamp_ntz, edition bigint"
+    ),
+    "audit_history": (
+        "history_id bigint, line_id bigint, reason_code string, original_value decimal(15,2), "
+        "denied_value decimal(15,2), reported_value decimal(15,2), history_at timestamp_ntz"
+    ),
+    "share_history": (
+        "version_id bigint, rule_id bigint, item_seq bigint, person_id string, beneficiary string, "
+        "share_pct decimal(5,2), starts_at timestamp_ntz, ends_at timestamp_ntz"
+    ),
 }
 
-TABLES = tuple(TABLE_DDL)
+# Tables that the daily validation covers; histories and price lists are kept by other systems.
+TABLES = tuple(name for name in TABLE_DDL if name not in ("price_editions", "audit_history", "share_history"))
 
 
 @functools.lru_cache(maxsize=None)

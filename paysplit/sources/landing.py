@@ -1,9 +1,9 @@
 """Sinks: landed run outputs as pipe-separated UTF-16 CSV, JSON lines or Snappy Parquet.
 
 Every write is one distributed write of the whole DataFrame.  Landed runs
-are partitioned by ``load_date`` and ``run_id`` and written with dynamic
-partition overwrite, so rewriting a run replaces that run's folder only and
-a retried task or job never duplicates rows.  ``max_records`` bounds the
+are partitioned by ``load_date`` and ``run_id``, each in a folder of its own,
+so rewriting a run replaces that run's folder only, even by nothing, and a
+retried task or job never duplicates rows.  ``max_records`` bounds the
 rows per file, which matters for CSV: multi-line UTF-16 files cannot be
 split on read, so their size must be bounded when written.
 """
@@ -32,8 +32,8 @@ CSV_OPTIONS = {
 FORMATS = ("csv", "json", "parquet")
 
 # NULL is written as an empty field and an empty text as a quoted empty field ("").  Reading with a
-# null marker that never occurs keeps the two apart, so text round-trips exactly.
-NULL_MARKER = "\\N"
+# null marker that no text holds (U+FFFF is not a character) keeps the two apart, so text round-trips exactly.
+NULL_MARKER = "\uffffNULL\uffff"
 
 
 def _writer(df: DataFrame, fmt: str, max_records: int | None):
@@ -77,32 +77,34 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
 
 def land_run(df: DataFrame, root: str, run_start: dt.datetime, run_id: str, fmt: str = "csv",
              max_records: int | None = None, split_by: tuple[str, ...] = ()) -> None:
-    """Land ``df`` under ``root/[<split_by>=…/]load_date=<run date>/run_id=<run id>``, replacing only that run.
+    """Land ``df`` under ``root/load_date=<run date>/run_id=<run id>[/<split_by>=…]``, replacing only that run.
 
-    ``split_by`` names columns of ``df`` that become leading partition
+    ``split_by`` names columns of ``df`` that become further partition
     folders, so one pass over the rows can land several outputs.
     """
-    stamped = df.withColumns({"load_date": F.lit(run_start.date()), "run_id": F.lit(run_id)})
-    (
-        _writer(stamped, fmt, max_records)
-        .partitionBy(*split_by, "load_date", "run_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .save(root)
-    )
-
-
-def read_landed(spark: SparkSession, root: str, fmt: str, schema: StructType) -> DataFrame:
-    """Landed rows of every run with their ``load_date`` and ``run_id`` partition columns."""
+    writer = _writer(df, fmt, max_records)
+    if split_by:
+        writer = writer.partitionBy(*split_by)
+    writer.mode("overwrite").save(f"{root}/load_date={run_start.date().isoformat()}/run_id={run_id}")
+
+
+def read_landed(spark: SparkSession, root: str, fmt: str, schema: StructType, part: str = "") -> DataFrame:
+    """Landed rows of every run with their ``load_date`` and ``run_id`` partition columns.
+
+    ``part`` names one output of runs that were split, such as ``kind=forecast``.
+    """
     full = StructType(list(schema.fields)).add("load_date", "date").add("run_id", "string")
+    reader = spark.read.option("basePath", root)
+    path = f"{root}/load_date=*/run_id=*/{part}" if part else root
     if fmt == "parquet":
-        return spark.read.schema(full).parquet(root)
+        return reader.schema(full).parquet(path).select(full.names)
     if fmt == "json":
-        return spark.read.schema(full).option("timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"]).json(root)
+        return reader.schema(full).option("timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"]).json(path).select(
+            full.names)
     names = [f.name for f in schema.fields]
     text = StructType([StructField(n, StringType()) for n in names]).add("load_date", "date").add(
         "run_id", "string")
-    raw = (spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", "true")
-           .option("nullValue", NULL_MARKER).csv(root))
+    raw = (reader.schema(text).options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("nullValue", NULL_MARKER).csv(path))
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
                       "load_date", "run_id")

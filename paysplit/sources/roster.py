@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PROFESSIONAL = "struct<id: string, nome: string, cpf: string, ativo: string>"
-ARRAY_SCHEMA = f"array<{PROFESSIONAL}>"
 WRAPPED_SCHEMA = f"struct<data: array<{PROFESSIONAL}>>"
 
 
 def parsed_deliveries(feed: DataFrame) -> DataFrame:
-    """Each delivery with ``entries``: its professionals as an array, NULL when the payload does not parse."""
+    """Each delivery with ``entries``: its professionals as an array, NULL when the payload does not parse.
+
+    The parser stops at the end of the first value, so each payload is read inside another value: text after it then
+    breaks that value, and the whole payload is bad.
+    """
     payload = F.col("payload")
     is_array = F.ltrim(payload).startswith("[")
-    opts = {"mode": "PERMISSIVE"}
-    as_array = F.from_json(payload, ARRAY_SCHEMA, opts)
-    as_object = F.from_json(payload, WRAPPED_SCHEMA, opts)["data"]
+    as_array = F.from_json(F.concat(F.lit('{"data":'), payload, F.lit("}")), WRAPPED_SCHEMA)["data"]
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{WRAPPED_SCHEMA}>")
+    as_object = F.when(F.size(objects) == 1, F.element_at(objects, 1)["data"])
     return feed.withColumn("entries", F.when(is_array, as_array).otherwise(as_object))
 
 

@@ -28,10 +28,6 @@ DENIAL_STREAM_COLUMNS = ["line_id", "account_id", "partic_seq", "billed_value",
 UNBOUNDED = RunSettings(window_start=None, window_end=None)
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("batch", LongType())])
-
-
 def _source(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -107,14 +103,13 @@ def denial_stream_ledger(spark: SparkSession, base: str, source: str, sink: str,
     """
     t = Tables(spark, base)
     schema = table_schema("return_denials")
-    landed_schema = StructType(list(schema.fields) + [StructField("bucket", LongType()),
-                                                      StructField("batch", LongType())])
+    landed_schema = StructType(list(schema.fields) + [StructField("batch", LongType()),
+                                                      StructField("bucket", LongType())])
     bucket = F.pmod(F.xxhash64("line_id"), F.lit(RETURN_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumns({"bucket": bucket, "batch": F.lit(batch_id).cast("bigint")})
-         .write.partitionBy("bucket", "batch").option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(f"{sink}/returns"))
+        (batch.withColumn("bucket", bucket).write.partitionBy("bucket").mode("overwrite")
+         .parquet(f"{sink}/returns/batch={batch_id}"))
         landed = groups.accumulated(spark, f"{sink}/returns", landed_schema)
         reversed_ids = batch.select(F.col("reverses_return_id").alias("return_id")).filter(
             F.col("return_id").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysplit.plans import incremental
@@ -27,3 +28,29 @@ def test_uncommitted_run_is_invisible_and_redone(spark, sf0001, tmp_path):
     assert redone.count() == redone.select(*key).distinct().count()
     again = incremental.run_forecast_load(spark, sf0001, store, second)
     assert again == rec and incremental.committed_rows(spark, store).count() == rows.count()
+
+
+def test_snapshot_after_one_run_and_after_an_empty_first_run(spark, sf0001, tmp_path):
+    full, none = str(tmp_path / "full"), str(tmp_path / "none")
+    incremental.run_forecast_load(spark, sf0001, full, dt.datetime(2026, 1, 1))
+    assert incremental.current_snapshot(spark, full).count() == incremental.committed_rows(spark, full).count() > 0
+    incremental.run_forecast_load(spark, sf0001, none, dt.datetime(2020, 1, 1), full_start=dt.datetime(2019, 1, 1))
+    assert incremental.current_snapshot(spark, none).count() == 0
+
+
+def test_a_redone_run_without_rows_leaves_none_behind(spark, sf0001, tmp_path):
+    """A first run wrote made-up rows and stopped; redone, it has nothing to deliver."""
+    store, start = str(tmp_path / "store"), dt.datetime(2020, 1, 1)
+    other = str(tmp_path / "other")
+    incremental.run_forecast_load(spark, sf0001, other, dt.datetime(2026, 1, 1))
+    leftover = incremental.committed_rows(spark, other).limit(5).drop("run_id")
+    leftover.write.parquet(f"{store}/rows/run_id={run_id_for(start)}")
+    incremental.run_forecast_load(spark, sf0001, store, start, full_start=dt.datetime(2019, 1, 1))
+    assert incremental.committed_rows(spark, store).count() == 0
+
+
+def test_a_broken_run_table_is_not_taken_for_a_new_store(spark, sf0001, tmp_path):
+    (tmp_path / "runs").mkdir()
+    (tmp_path / "runs" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        incremental.run_forecast_load(spark, sf0001, str(tmp_path), dt.datetime(2026, 1, 1))

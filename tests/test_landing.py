@@ -19,6 +19,7 @@ ROWS = [
     (3, None, Decimal("-7.00"), dt.datetime(2026, 12, 31, 23, 59, 59)),
     (4, "ünïcødé; tab\there", Decimal("0.00"), dt.datetime(2024, 2, 29)),
     (5, "", Decimal("0.01"), None),
+    (6, "\\N", Decimal("0.02"), None),
 ]
 
 
@@ -59,6 +60,8 @@ def test_runs_land_in_their_own_partitions_with_bounded_files(spark, tmp_path):
     back = landing.read_landed(spark, root, "csv", df.schema)
     counts = {r["run_id"]: r["count"] for r in back.groupBy("run_id").count().collect()}
     assert counts == {"r1": 3, "r2": 5}
+    landing.land_run(df.limit(0), root, first, "r1", "csv")
+    assert {r["run_id"] for r in landing.read_landed(spark, root, "csv", df.schema).collect()} == {"r2"}
 
 
 def test_bronze_rejects_carry_every_reason(spark):

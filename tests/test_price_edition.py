@@ -1,12 +1,10 @@
-"""The as-of price-edition lookup, on both of its paths, against a brute-force answer."""
+"""The as-of price-edition lookup against a brute-force answer."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
-import pytest
-
 from paysplit.operators.lookups import price_edition
 from tests.builders import table
 
@@ -26,8 +24,7 @@ def brute(accounts, encounters, editions):
     return out
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_as_of_lookup_matches_brute_force(spark, limit):
+def test_as_of_lookup_matches_brute_force(spark):
     rng = random.Random(7)
     base = dt.datetime(2025, 1, 1)
     editions = []
@@ -52,5 +49,5 @@ def test_as_of_lookup_matches_brute_force(spark, limit):
     eds = spark.createDataFrame([tuple(e[c] for c in ("establishment_id", "insurer_id", "category_id", "valid_from",
                                                       "edition")) for e in editions], schema)
     got = {r["account_id"]: r["edition"] for r in price_edition(
-        table(spark, "accounts", accounts), table(spark, "encounters", encounters), eds, broadcast_limit=limit).collect()}
+        table(spark, "accounts", accounts), table(spark, "encounters", encounters), eds).collect()}
     assert got == brute(accounts, encounters, editions)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paysplit.operators import denials, packages, payouts
 from paysplit.operators.production import changed_rows, eligible_rows, production_rows
+from paysplit.session import stored
 from paysplit.settings import RunSettings
 from tests.builders import T0, d, table
 
@@ -204,3 +205,62 @@ def test_principal_reversals_when_matched_null_safely(spark):
     ])
     got = {r["payout_id"]: r["is_reversed"] for r in released_payouts(pays, principal_reversals=True).collect()}
     assert got == {1: "S", 2: "S"}
+
+
+def test_a_cycle_among_long_chains_ends(spark):
+    """Two chains of 3,000 payouts and a ring of 700 with a tail: the ring is told from what still moves."""
+    rows = [(k, k - 1 if k % 3000 else None) for k in range(6000)]
+    rows += [(10_000 + k, 10_000 + (k + 1) % 700) for k in range(700)] + [(20_000, 10_000)]
+    pays = spark.createDataFrame(rows, "payout_id bigint, origin_payout_id bigint")
+    found = {r[0]: (r[1], r[2]) for r in payouts.origin_roots(pays, lambda df: stored(df, "chains")).collect()}
+    assert found == {k: ((k // 3000) * 3000, k % 3000) if k < 10_000 else (None, None) for k, _ in rows}
+
+
+def test_text_after_a_roster_makes_it_bad(spark):
+    """Made-up payloads; only whole JSON values count."""
+    from paysplit.sources import roster
+
+    payloads = ['[{"cpf":"1"}]', ' {"data": [{"cpf": 2}], "total": 1} ', '[{"cpf":"1"}] xyz', '{"data":[{"cpf":"1"}]} {}',
+                '{"data":[{"cpf":"1"}]}, {"data":[]}', '[{"cpf":"1"', "", None]
+    feed = table(spark, "roster_feed", [dict(delivery_id=k, institution_id="i", payload=p) for k, p in enumerate(payloads)])
+    assert sorted((r["delivery_id"], r["tax_id"]) for r in roster.roster_scan(feed).collect()) == [(0, "1"), (1, "2")]
+    assert {r["delivery_id"] for r in roster.bad_deliveries(feed).collect()} == {2, 3, 4, 5, 6, 7}
+
+
+def test_minutes_do_not_depend_on_the_time_zone(spark):
+    """In New York the clock skips from 02:00 to 03:00 on this day."""
+    from paysplit.functions.times import minute_or_default
+
+    frame = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 15, 400),), (None,)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [r[0] for r in frame.select(minute_or_default(F.col("t"), dt.datetime(1989, 1, 1))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(1989, 1, 1)]
+
+
+def test_oldest_ledger_names_all_origins(spark):
+    """Worked by hand: the latest history step counts even when an older one is in range."""
+    since, later = dt.datetime(2025, 1, 1), dt.datetime(2025, 5, 1)
+    step = dict(reason_code="0001", original_value=d(200), denied_value=d(50), reported_value=d(0), history_at=later)
+    history = table(spark, "audit_history", [
+        dict(step, history_id=1, line_id=1, denied_value=d(10)), dict(step, history_id=2, line_id=1),
+        dict(step, history_id=3, line_id=2), dict(step, history_id=4, line_id=2, history_at=dt.datetime(2024, 1, 1)),
+        dict(step, history_id=5, line_id=3, reported_value=d(60)), dict(step, history_id=6, line_id=4, denied_value=d(200)),
+        dict(step, history_id=7, line_id=5, denied_value=d(0)), dict(step, history_id=8, line_id=6, original_value=d(0))])
+    assert {r["line_id"]: r["history_id"] for r in denials.latest_audit_history(history, since).collect()} == {
+        1: 2, 3: 5, 4: 6, 5: 7, 6: 8}
+    lines = table(spark, "procedure_lines", [dict(line_id=k, account_id=10 * k) for k in range(1, 9)])
+    audits = table(spark, "audit_findings", [dict(audit_id=1, audit_kind="I", audited_at=later, line_id=7, reason_id=7)] * 2)
+    pays = table(spark, "payouts", [dict(payout_id=1, line_id=8, batch_id=3, performed_at=later)])
+    batches = spark.createDataFrame([(3, [(1, 20, None)])], "batch_id bigint, items array<struct<item_seq: bigint, "
+                                    "type_id: bigint, amount: decimal(15,2)>>")
+    codes = table(spark, "reference_codes", [dict(domain=k, code=c, label=k) for k, c in (
+        ("denial_reason", "0001"), ("audit_reason", "7"), ("batch_item_type", "20"))])
+    found = denials.denial_percentages(history, lines, audits, pays, batches, codes, since).collect()
+    assert sorted((r["origin_id"], r["line_id"], r["account_id"], r["reason"], r["denial_pct"]) for r in found) == [
+        (1, 1, 10, "denial_reason", d("25.00")), (1, 3, 30, "denial_reason", d("30.00")),
+        (1, 4, 40, "denial_reason", d("1.00")), (1, 5, 50, "denial_reason", d("0.00")),
+        (1, 6, 60, "denial_reason", None), (2, 7, None, "audit_reason", None), (3, 8, None, "batch_item_type", None)]
