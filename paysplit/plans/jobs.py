@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.functions import text
-from paysplit.operators import denials, lookups, packages, payouts, physicians, reports, rules
+from paysplit.operators import denials, lookups, packages, payouts, physicians, recoveries, reports, rules
 from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import payout_reversals as reversal_values
 from paysplit.operators.production import (
@@ -364,6 +364,21 @@ def denial_percentages(spark: SparkSession, base: str, settings: RunSettings = D
                                       t.payout_batches, t.reference_codes, settings.window_start)
 
 
+def denial_recovery(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much of each line's denied amount in the window was paid later."""
+    t = _t(spark, base)
+    rows = denials.denial_ledger(t.return_denials.distinct(), t.audit_findings.distinct(), t.payouts, t.payout_batches,
+                                 t.reference_codes, settings)
+    return recoveries.denial_recovery(rows, t.payouts)
+
+
+def payout_clawbacks(spark: SparkSession, base: str) -> DataFrame:
+    """Payouts released before an insurer denied the procedure, and what is due back from each physician."""
+    t = _t(spark, base)
+    rows = denials.insurer_denials(t.return_denials.distinct(), t.reference_codes)
+    return recoveries.payout_clawbacks(rows, t.payouts, t.procedure_lines)
+
+
 def distinct_denial_lines(spark: SparkSession, base: str) -> DataFrame:
     """Insurer denial lines without whole-row repeats."""
     return denials.distinct_denial_lines(_t(spark, base).return_denials)
