@@ -94,22 +94,22 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_
     """``docs`` with the passages cut out of their texts.  A text that was all repeats is left empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = names.index(text_column)
         for batch in batches:
+            columns = batch.column("row").flatten()
             texts = []
-            for text, spans in zip(batch.column(place).to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+            for text, spans in zip(columns[place].to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 if text is not None and spans:
                     data, at, kept = text.encode(), 0, []
                     for span in spans:
                         kept.append(data[at:span["start"]])
-                        at = max(at, span["stop"])
+                        at = span["stop"]
                     text = b"".join([*kept, data[at:]]).decode()
                 texts.append(text)
-            columns = [batch.column(k) for k in range(len(names))]
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = docs.columns
-    spans = passages.groupBy(F.col(id_column).alias("_id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
-    return docs.join(spans, F.col(id_column) == F.col("_id"), "left").drop("_id").mapInArrow(cut, docs.schema)
+    names, place = docs.columns, docs.columns.index(text_column)
+    spans = passages.groupBy(F.col(id_column).alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    return rows.join(spans, "id", "left").select("row", "spans").mapInArrow(cut, docs.schema)

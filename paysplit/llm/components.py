@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from paysplit.session import stored
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("least", "a"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ignored.
     """
     first, second = (F.col(c) for c in edges.columns)
-    edges = (edges.where(first != second).select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
-             .distinct().checkpoint())
-    state = None
+    edges = edges.where(first != second).select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+    before = None
     while True:
-        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003)).first()
-        if found == state or not found[0]:
+        seen = Observation()  # tells without another pass whether the round changed anything
+        edges = stored(_small_star(_large_star(edges)).observe(
+            seen, F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("all")), "components")
+        if seen.get == before or not seen.get["n"]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = found
-        edges = _small_star(_large_star(edges)).checkpoint()
+        before = seen.get

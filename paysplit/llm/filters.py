@@ -15,9 +15,9 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
     cells = (hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
-             .agg(F.bit_or(bit).alias("bits")).toPandas())
+             .agg(F.bit_or(bit).alias("bits")).toArrow())
     found = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    found[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
+    found[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return found
 
 

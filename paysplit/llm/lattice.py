@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paysplit.llm.blocks import Block, text_blocks
+from paysplit.session import stored
 
 #: Words that every task holds a copy of, at most: the most frequent ones.
 FREQUENT_WORDS = 1 << 19
@@ -156,10 +157,9 @@ def _frequent(words: DataFrame, most: int) -> tuple[int, tuple[np.ndarray, ...]]
     totals = np.cumsum([group["n"] for group in groups])
     within = int((totals <= most).sum())
     least = groups[within - 1]["rank"] if within else groups[0]["rank"] + 1 if groups else 0
-    found = words.where(_frequency() >= least).toPandas()
-    hashes = found["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return least, (hashes[order], found["uses"].to_numpy(np.int64)[order], found["score"].to_numpy(float)[order])
+    hashes, uses, scores = (x.to_numpy() for x in words.where(_frequency() >= least).toArrow().columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return least, (hashes.view(np.uint64)[order], uses[order], scores[order])
 
 
 def score_texts(docs: DataFrame, teaches: Column, vocabulary_file: str, id_column: str = "doc_id",
@@ -187,9 +187,11 @@ def score_texts(docs: DataFrame, teaches: Column, vocabulary_file: str, id_colum
         hashes, uses, scores = shared.value
         logs = np.log10(uses + 1.0)
         for part, block in text_blocks(batches, "text", fold_case=True):
-            place = np.minimum(np.searchsorted(hashes, block.words), max(len(hashes) - 1, 0))
-            hit = hashes[place] == block.words if len(hashes) else np.zeros(len(block.words), bool)
-            place, row = place[hit], block.word_row[hit]
+            different, number = np.unique(block.words, return_inverse=True)
+            place = np.minimum(np.searchsorted(hashes, different), max(len(hashes) - 1, 0))
+            found = hashes[place] == different if len(hashes) else np.zeros(len(different), bool)
+            hit = found[number]
+            place, row = place[number[hit]], block.word_row[hit]
             known = np.bincount(row, uses[place] > 0, block.rows).astype(np.int64)
             rest = np.concatenate([[0], np.cumsum(~hit)])[block.first_word].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -201,8 +203,8 @@ def score_texts(docs: DataFrame, teaches: Column, vocabulary_file: str, id_colum
 
     kind = texts.schema["id"].dataType.simpleString()
     sums = ["n_tokens", "n_known", "logs", "score"]
-    looked_up = texts.mapInArrow(
-        run, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>")
+    looked_up = stored(texts.mapInArrow(
+        run, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"), "text-scores")
     rare = looked_up.select("id", F.explode("rare").alias("word")).join(
         scored.where(_frequency() < least), "word").select(
         "id", F.lit(0).cast("long").alias("n_tokens"), (F.col("uses") > 0).cast("long").alias("n_known"),

@@ -8,7 +8,7 @@ Running totals are summed in two levels, so no task ever holds a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -16,7 +16,7 @@ WORDS = r"[^\x20\x09-\x0D]+"
 RANGES = 4096
 
 
-def word_count(text: F.Column) -> F.Column:
+def word_count(text: Column) -> Column:
     """Words of a text, 0 if it is null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
@@ -92,6 +92,6 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Documents without words stay once.  ``doc_id`` joins the two; rows of ``docs`` that share an id share a verdict.
     """
     turns = F.when(F.col("size") == 0, 1).otherwise(F.round(F.try_divide("taken", "size"))).cast("int")
-    taken = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(turns).alias("_turns")).where("_turns > 0")
-    found = docs.join(taken, F.col("doc_id") == F.col("_id"))
-    return found.withColumn("_turn", F.explode(F.sequence(F.lit(1), "_turns"))).select(docs.columns)
+    taken = mix.groupBy(F.col("doc_id").alias("id")).agg(F.max(turns).alias("turns")).where("turns > 0")
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    return rows.join(taken, "id").select("row", F.explode(F.sequence(F.lit(1), "turns"))).select("row.*")

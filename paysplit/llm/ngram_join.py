@@ -33,6 +33,8 @@ def choose_bands(similarity: float, recall: float, most_hashes: int = MOST_HASHE
     """Number of bands and rows in each: the strictest bands that reach the recall with ``most_hashes`` hashes."""
     for rows in range(most_hashes, 0, -1):
         chance = similarity ** rows
+        if chance < 1e-9:  # no number of bands helps
+            continue
         bands = 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log1p(-chance))
         if bands * rows <= most_hashes:
             return bands, rows
@@ -117,7 +119,8 @@ def _compare(sets: DataFrame, similarity: float) -> DataFrame:
     """Compare all documents in each pair of blocks of a family.
 
     For each document of a pair it returns ``links``, the copies of similar documents in the other block (or in its
-    own, for a block's pair with itself), and ``root``, the least document that it is linked to over any path.
+    own, for a block's pair with itself), ``root``, the least document that it is linked to over any path in the pair,
+    and whether the pair is the ``whole`` family.
     """
     kind = sets.schema["id"].dataType.simpleString()
 
@@ -134,9 +137,10 @@ def _compare(sets: DataFrame, similarity: float) -> DataFrame:
                 break
             root = near
         return pa.table({"id": table.column("id"), "links": pa.array((found @ table.column("copies").to_numpy()).astype(np.int64)),
-                         "root": table.column("id").take(pa.array(root))})
+                         "root": table.column("id").take(pa.array(root)),
+                         "whole": pa.array(table.column("blocks").to_numpy() == 1)})
 
-    return sets.groupBy("family", "first", "second").applyInArrow(run, f"id {kind}, links long, root {kind}")
+    return sets.groupBy("family", "first", "second").applyInArrow(run, f"id {kind}, links long, root {kind}, whole boolean")
 
 
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = NGRAM,
@@ -166,7 +170,8 @@ def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sets = (_ngram_sets(texts, members.select("id"), length).join(members, "id").withColumn("other", other)
             .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
     compared = _compare(sets, similarity).where("links > 0").checkpoint()
-    classes = connected_components(compared.select("id", "root"))
+    classes = connected_components(compared.where("NOT whole").select("id", "root")).unionByName(
+        compared.where("whole AND id != root").select(F.col("id").alias("node"), "root"))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     found = (groups.join(links.withColumnRenamed("id", "_id"), F.col("first") == F.col("_id"), "left")
              .join(classes, F.col("first") == F.col("node"), "left")
