@@ -128,7 +128,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_colum
     """
     kind = docs.schema[id_column].dataType.simpleString()
     names = sorted(profiles)
-    matrix = np.array([profiles[name] for name in names], np.float32).reshape(len(names), -1)
+    matrix = np.array([profiles[name] for name in names], np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in text_blocks(batches, "text", 1 << 19):

@@ -41,7 +41,7 @@ def _in_document(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
 def _repeated_lines(block: Block) -> np.ndarray:
     """Lines with a word that equal an earlier line, per document."""
     breaks = np.flatnonzero(block.data == 10)
-    starts = np.sort(np.concatenate([block.bounds[:-1], breaks + 1]))
+    starts = np.unique(np.concatenate([block.bounds[:-1], breaks + 1]))  # a document may follow on a line break
     row = np.searchsorted(block.bounds, starts, side="right") - 1
     inside = row < block.rows  # a line break at the very end of the block starts no line in it
     starts, row = starts[inside], row[inside]
