@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = (F.col(c) for c in edges.columns)
     edges = edges.where(first != second).select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
-    before = None
+    edges, before = stored(edges, "components"), None  # a round reads them several times
     while True:
         seen = Observation()  # tells without another pass whether the round changed anything
         edges = stored(_small_star(_large_star(edges)).observe(
