@@ -21,6 +21,7 @@ from paysplit.operators.production import (
     extract_columns,
     eligible_lines,
     eligible_rows,
+    in_window,
     performers,
     with_change_time,
 )
@@ -449,7 +450,10 @@ def forecast_by_physician_month(spark: SparkSession, base: str,
 def payout_reconciliation(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Forecast against released amounts per line and performer."""
     t = _t(spark, base)
-    return reports.reconciliation(fc.payout_forecast(t, settings), fc.production_extract(t, settings))
+    # Both sides come from the same production rows, joined once and kept without the patients' names.
+    rows = in_window(eligible_rows(fc.all_production(t), settings), settings)
+    rows = stored(rows.withColumn("patient_name", F.lit(None).cast("string")), "production")
+    return reports.reconciliation(fc.forecast_stages(t, settings, rows=rows).forecast, extract_columns(rows))
 
 
 def physician_statement(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -69,9 +69,11 @@ def forecast_stream_load(spark: SparkSession, base: str, source: str, sink: str,
     latest = latest_versions(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two writes read it
         production = fc.production_rows(batch, t.payouts, t.payout_batches, t.accounts, t.encounters)
         rows = fc.forecast_stages(t, settings, rows=production).forecast.select(*FORECAST_STREAM_COLUMNS)
         groups.write_batch(rows, batch.select("line_id"), f"{sink}/forecast", batch_id)
+        batch.unpersist()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
