@@ -132,7 +132,7 @@ def _compare(sets: DataFrame, similarity: float) -> DataFrame:
             found &= block[:, None] != block
         root = np.arange(len(block))
         while True:  # the least number spreads along the links
-            near = np.minimum(root, np.where(found, root, len(root)).min(1))[root]
+            near = np.minimum(root, np.where(found, root, len(root)).min(1))
             if (near == root).all():
                 break
             root = near

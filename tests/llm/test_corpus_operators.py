@@ -91,6 +91,14 @@ def test_a_large_family_is_compared_in_blocks(spark):
     assert kept.columns == docs.columns and kept.count() == len({c for c, _ in found.values()})
 
 
+def test_a_chain_of_versions_is_one_class(spark):
+    """Each version is similar only to the ones beside it; the first and the last have the lowest ids."""
+    versions = [changed(prose(1, 200), list(range(5, 5 + 40 * k, 10))) for k in range(4)]
+    texts = [versions[0], versions[3], versions[2], versions[1]]
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in ngram_join.join_similar(table(spark, texts)).collect()}
+    assert found == joined(dict(enumerate(texts))) == {0: (0, 1), 1: (0, 1), 2: (0, 2), 3: (0, 2)}
+
+
 def test_similarity_join_of_no_rows(spark):
     assert ngram_join.join_similar(empty(spark)).count() == 0
 
