@@ -2,7 +2,8 @@
 
 A seed is the hash of five words at fixed places within up to eight; the words between them may differ.  Seeds of the
 documents meet those of the benchmark in a join.  Each hit proves five equal words, so the hits of one document and one
-benchmark item at the same distance show which words of the item the document repeats, substitutions left out.
+benchmark item at the same distance show which words of the item the document repeats, substitutions left out.  An item with
+fewer than five words is a single seed, all of it.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from paysplit.llm.blocks import Block, mix, text_blocks
 from paysplit.llm.filters import hash_filter, may_contain
 
-#: Places of a seed's words.
-MASKS = np.array([(0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 4, 5, 7)])
+#: Places of a seed's words; after the first ``SPACED`` masks, those for whole items of one to four words.
+MASKS = np.array([(0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 4, 5, 7),
+                  (0, 0, 0, 0, 0), (0, 1, 1, 1, 1), (0, 1, 2, 2, 2), (0, 1, 2, 3, 3)])
+SPACED = 3
 #: Words of an item that are looked at together, and the share of them that a leak repeats.
 OVERLAP_WORDS = 13
 LEAST_SHARE = 0.8
@@ -41,8 +44,20 @@ def _seeds(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield number, inside, mix(hashes[inside])
 
 
+def _first_uses(row: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Index of the first use of every seed in each document."""
+    order = np.lexsort((seeds, row))
+    row, seeds = row[order], seeds[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (row[1:] != row[:-1]) | (seeds[1:] != seeds[:-1])
+    return order[new]
+
+
 def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
-    """The seeds of the texts (``id``, ``text``) that the filter lets through, and the place of their first words."""
+    """The seeds of the texts (``id``, ``text``) that the filter lets through, and the place of their first words.
+
+    Without a filter the texts are items, and seeds of under five words are only taken if they are a whole item.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filter_bits)  # of a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +67,12 @@ def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
                 if known is not None:
                     passed = may_contain(known, seeds)
                     at, seeds = at[passed], seeds[passed]
+                elif mask >= SPACED:
+                    passed = block.n_words[block.word_row[at]] == MASKS[mask, -1] + 1
+                    at, seeds = at[passed], seeds[passed]
+                if mask >= SPACED:  # one use proves the whole item
+                    first = _first_uses(block.word_row[at], seeds)
+                    at, seeds = at[first], seeds[first]
                 row = block.word_row[at]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(row)), pa.array((at - block.first_word[row]).astype(np.int32)),
@@ -79,12 +100,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Columns: the two ids, ``start`` (the document's word at which the best overlap begins), ``matched`` (proven equal
     words) and ``compared`` (``overlap_words``, or all words of a shorter item).  A leak has at least ``least_share``
-    of the compared words.  Letters A to Z match in either case.  Items with under eight words, null texts and
-    documents without leaks have no rows; rows that share an id are taken as one document.
+    of the compared words; items with under five words must be repeated whole.  Letters A to Z match in either case.
+    Null texts, items without words and documents without leaks have no rows; rows that share an id are taken as one
+    document.
     """
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).dropna()
     length = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    items = items.where(length > int(MASKS.max()))
     seeds = _seed_rows(items, None)
     lengths = items.groupBy("id").agg(F.max(length).alias("item_words"))
     known = hash_filter(seeds.select("seed"))

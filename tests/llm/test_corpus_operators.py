@@ -218,14 +218,28 @@ def test_leaks_are_found_despite_substitutions(spark):
              f"{filler[5]} {' '.join(items[4].split()[:6])}", filler[6], "too short to tell"]
     docs = table(spark, texts).unionByName(odd_rows(spark, 100)).selectExpr("*", "'x' AS item_id", "1 AS id")
     leaks = decontamination.find_leaks(docs, benchmark)
-    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 5)}
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 5), (7, 6)}
     assert leaks.where("doc_id = 0").first()["start"] == 200
     kept = decontamination.drop_leaks(docs, leaks)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 5
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 6
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(empty(spark), benchmark).count() == 0
 
 
+def test_short_items_are_found(spark):
+    """Made-up questions of one to seven words, each repeated twice in a longer text, and all but their last words."""
+    items = [prose(700 + k, k) for k in range(1, 8)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = [f"{prose(k, 40)} {item.upper()} {prose(20 + k, 40)} {item}" for k, item in enumerate(items)]
+    texts += [f"{prose(40 + k, 40)} {' '.join(item.split()[:-2])}" for k, item in enumerate(items)]
+    found = decontamination.find_leaks(table(spark, texts), benchmark).where("item_id > 0").collect()
+    assert sorted(map(tuple, found)) == [(k, k, 40, k + 1, k + 1) for k in range(1, 7)]
+    word = spark.createDataFrame([(0, "Unheard-of")], "item_id int, text string")
+    texts = ["it is unheard-of and again unheard-of", "heard-of", "UNHEARD-OF"]
+    assert sorted(map(tuple, decontamination.find_leaks(table(spark, texts), word).collect())) == [
+        (0, 0, 2, 1, 1), (2, 0, 0, 1, 1)]
+
+
 def test_chunks_survive_insertions():
     passage = prose(3, 400)
     blocks = [Block(pa.array([text])) for text in (passage, f"Put before it. {passage}", f"{passage[:900]}new {passage[900:]}")]
