@@ -1,7 +1,7 @@
 """Substring deduplication by content-defined chunking.
 
-A gear hash rolls over the bytes of a text and looks back over the last 32.  Where it hits a pattern at a white-space
-character, a chunk ends.  The ends depend only on the text around them, so a passage falls into the same chunks
+A gear hash rolls over the bytes of a text and looks back over the last 32.  Where it hits a pattern at a space or line
+feed, a chunk ends; where those 32 bytes have neither, as in Chinese or Thai, it may end before any character.  The ends depend only on the text around them, so a passage falls into the same chunks
 wherever it stands and whatever was inserted before it.  Chunks with equal digests in several documents are repeats.
 """
 
@@ -18,8 +18,10 @@ from paysplit.llm.blocks import Block, mix, text_blocks
 
 #: Bytes that the rolling hash sees.
 WINDOW = 32
-#: Every so many white-space characters end a chunk, on average; a power of two.
+#: Every so many spaces and line feeds end a chunk, on average; a power of two.
 SPACING = 4
+#: The same for characters without a space or line feed in the window before them.
+CHARACTER_SPACING = 8
 #: A chunk doesn't end within so many bytes of the last place where one could.
 LEAST_CHUNK = 12
 #: Bytes that neighbouring repeated chunks must have together to count as a repeated passage.
@@ -41,7 +43,12 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 def chunk_ends(block: Block) -> np.ndarray:
     """Places after the last byte of every chunk; every document with bytes ends one."""
     spaces = np.flatnonzero((block.data == 32) | (block.data == 10))
-    hits = spaces[_rolling(block.data)[spaces] >> np.uint32(32 - SPACING.bit_length() + 1) == 0] + 1
+    hashes = _rolling(block.data)
+    hits = spaces[hashes[spaces] >> np.uint32(32 - SPACING.bit_length() + 1) == 0] + 1
+    letters = np.flatnonzero((hashes >> np.uint32(32 - CHARACTER_SPACING.bit_length() + 1) == 0)
+                             & ((block.data & 0xC0) != 0x80))
+    last_space = np.concatenate([[-WINDOW], spaces])[np.searchsorted(spaces, letters, side="right")]
+    hits = np.sort(np.concatenate([hits, letters[letters - last_space >= WINDOW]]))
     start = block.bounds[np.searchsorted(block.bounds, hits, side="left") - 1]
     hits = hits[hits - start >= WINDOW]  # nearer to its start, the hash would see the document before
     apart = np.diff(hits, prepend=-LEAST_CHUNK) >= LEAST_CHUNK

@@ -264,3 +264,22 @@ def test_repeated_passages_are_found_and_removed(spark):
     after = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert all(after[k] == texts[k] for k in range(40)) and all(len(after[k]) <= len(texts[k]) - 80 for k in range(40, 80))
     assert chunks.repeated_passages(empty(spark)).count() == 0
+
+
+@pytest.mark.parametrize("script", ["Chinese", "tabs"])
+def test_passages_without_spaces_are_found(spark, script):
+    """Made-up texts of random characters, or of words parted by tabs; the later ten share a passage with the first."""
+    def text(seed: int, length: int) -> str:
+        if script == "tabs":
+            return prose(seed, length // 2).replace(" ", "\t")
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=length)))
+
+    texts = [text(k, 120) + text(100 + k % 10, 200) + text(50 + k, 120) for k in range(20)]
+    docs = table(spark, texts)
+    found = chunks.repeated_passages(docs)
+    rows = found.collect()
+    assert {r["doc_id"] for r in rows} == set(range(10, 20))
+    for row in rows:
+        passage = texts[row["doc_id"]].encode()[row["start"]:row["stop"]].decode()
+        assert row["first_ids"] == [row["doc_id"] - 10] and passage in text(100 + row["doc_id"] % 10, 200)
+    assert chunks.remove_passages(docs, found).count() == 20
