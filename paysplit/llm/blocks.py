@@ -20,6 +20,9 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E6C63D0876A9A35
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that end a term: all ASCII characters other than letters and digits.
+NOT_TERM = np.ones(256, bool)
+NOT_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -46,7 +49,7 @@ def _base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES,
-                fold_case: bool = False) -> Iterator[tuple[pa.RecordBatch, Block]]:
+                fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Cut record batches into runs of rows with at most ``limit`` text bytes (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
@@ -58,17 +61,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             before = total[row - 1] if row else 0
             stop = max(row + 1, int(np.searchsorted(total, before + limit, side="right")))
             part = batch.slice(row, stop - row)
-            yield part, Block(part.column(column), fold_case)
+            yield part, Block(part.column(column), fold_case, breaks)
             row = stop
 
 
 class Block:
     """The texts of some documents.  Words are runs of bytes other than the six ASCII white-space characters.
 
-    With ``fold_case`` the letters A to Z are lower case.
+    With ``fold_case`` the letters A to Z are lower case.  ``breaks`` flags other bytes that end a word.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE):
+        self.breaks = breaks
         texts = pc.fill_null(texts, "")
         width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
         bounds = np.frombuffer(texts.buffers()[1], width)[texts.offset:texts.offset + len(texts) + 1]
@@ -83,7 +87,7 @@ class Block:
     @cached_property
     def spans(self) -> tuple[np.ndarray, np.ndarray]:
         """First byte of each word, and the byte after its last."""
-        wordy = ~_SPACE[self.data]
+        wordy = ~self.breaks[self.data]
         border = np.zeros(len(self.data) + 1, bool)
         border[self.bounds] = True
         edge = np.ones(len(self.data) + 1, bool)  # a word cannot go on across these positions

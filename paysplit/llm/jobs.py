@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.llm import (
+    alignment,
     chunks,
     decontamination,
     language,
@@ -17,7 +18,9 @@ from paysplit.llm import (
     perplexity,
     perspectives,
     quality_rules,
+    ranked_search,
     token_archive,
+    toxicity,
 )
 from paysplit.session import checkpoint_dir, work_dir
 
@@ -113,3 +116,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as each of its speakers would have it as the assistant."""
     return perspectives.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Documents with at least this score count as toxic.
+TOXIC_SCORE = 0.3
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of them, ``held_out``, teach nothing."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs.where(_remainder(4) != 2), _table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def vocabulary_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of two public vocabularies correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_documents(_table(spark, folder, "documents"), tokenizer_file(), pieces)
