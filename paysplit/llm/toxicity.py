@@ -50,6 +50,8 @@ def _features(block: Block, known: np.ndarray | None = None) -> tuple[np.ndarray
     """Row and hash of every feature that a document has, each once; with ``known``, its places there for the hash."""
     starts, ends = block.spans
     rows, hashes = [], []
+    if known is not None and not len(known):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     if known is not None:
         likely = np.zeros(1 << _FILTER_BITS, bool)
         likely[known >> np.uint64(64 - _FILTER_BITS)] = True
@@ -99,6 +101,22 @@ def _collected(texts: DataFrame, known: np.ndarray | None = None) -> tuple[np.nd
     return table["n_terms"].to_numpy(), np.repeat(np.arange(len(held)), sizes), np.frombuffer(b"".join(held), width)
 
 
+def _frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    """How many of the texts have each known feature.  Every task counts its own; Spark adds these up."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(known), np.int64)
+        for _, block in text_blocks(batches, fold_case=True, breaks=NOT_TERM):
+            total += np.bincount(_features(block, known)[1].astype(np.int64), minlength=len(known))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["place", "n"])
+
+    counts = texts.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(known), np.int64)
+    found[counts["place"].to_numpy()] = counts["n"].to_numpy()
+    return found
+
+
 def _risk_slopes(values: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
     """How the non-negative risk changes with each document's value; ``toxic`` flags the confirmed ones."""
     chance = 1 / (1 + np.exp(-np.clip(values, -30, 30)))
@@ -151,23 +169,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     frequent = times >= max(3, n_toxic // 1000)
     if not frequent.any():
         return None
-    features = features[frequent]
-    kept = frequent[place]
-    toxic_row, toxic_feature = toxic_row[kept], (np.cumsum(frequent) - 1)[place[kept]]
-    terms, row, feature = _collected(sample(docs, unlabelled_rows), features)
-    n_others = len(terms)
-
-    in_toxic = (np.bincount(toxic_feature, minlength=len(features)) + 0.5) / (n_toxic + 1)
-    in_all = (np.bincount(feature, minlength=len(features)) + 0.5) / (n_others + 1)
+    features, others = features[frequent], sample(docs, unlabelled_rows)
+    in_toxic = (times[frequent] + 0.5) / (n_toxic + 1)
+    n_others = others.count()
+    in_all = (_frequencies(others, features) + 0.5) / (n_others + 1)
     telling = (in_toxic - in_all) / np.sqrt(in_all * (1 - in_all) / n_toxic) > LEAST_DEVIATION
-    number, scale = np.cumsum(telling) - 1, np.log(in_toxic / in_all)[telling]
-    a, b = telling[toxic_feature], telling[feature]
-    found, size = number[np.concatenate([toxic_feature[a], feature[b]])], _lengths(np.concatenate([toxic_terms, terms]))
-    weights, bias = train(
-        np.concatenate([toxic_row[a], row[b] + n_toxic, *[np.arange(n_toxic + n_others)] * len(size)]),
-        np.concatenate([found, *(np.full(n_toxic + n_others, len(scale) + k) for k in range(len(size)))]),
-        np.concatenate([scale[found], *size]), np.arange(n_toxic + n_others) < n_toxic, prior)
-    return ToxicityModel(features[telling], weights[:len(scale)] * scale, weights[len(scale):], bias)
+    number = np.full(len(frequent), -1)
+    number[np.flatnonzero(frequent)[telling]] = np.arange(telling.sum())
+    features, scale, place = features[telling], np.log(in_toxic / in_all)[telling], number[place]
+    toxic_row, place = toxic_row[place >= 0], place[place >= 0]
+    terms, row, found = _collected(others, features)
+    found, size = np.concatenate([place, found.astype(np.int64)]), _lengths(np.concatenate([toxic_terms, terms]))
+    every = np.arange(n_toxic + len(terms))
+    weights, bias = train(np.concatenate([toxic_row, row + n_toxic, *[every] * len(size)]),
+                          np.concatenate([found, *(np.full(len(every), len(scale) + k) for k in range(len(size)))]),
+                          np.concatenate([scale[found], *size]), every < n_toxic, prior)
+    return ToxicityModel(features, weights[:len(scale)] * scale, weights[len(scale):], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
