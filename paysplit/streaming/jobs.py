@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paysplit.operators import denials
 from paysplit.plans import forecast as fc
+from paysplit.session import stored
 from paysplit.settings import RunSettings
 from paysplit.sources import roster
 from paysplit.sources.catalogue import Tables, table_schema
@@ -69,11 +70,10 @@ def forecast_stream_load(spark: SparkSession, base: str, source: str, sink: str,
     latest = latest_versions(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # two writes read it
+        batch = stored(batch, "line-versions")  # two writes read it
         production = fc.production_rows(batch, t.payouts, t.payout_batches, t.accounts, t.encounters)
         rows = fc.forecast_stages(t, settings, rows=production).forecast.select(*FORECAST_STREAM_COLUMNS)
         groups.write_batch(rows, batch.select("line_id"), f"{sink}/forecast", batch_id)
-        batch.unpersist()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -163,8 +163,10 @@ def roster_stream_current(spark: SparkSession, source: str, sink: str, checkpoin
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     bad = parsed.filter(F.col("entries").isNull()).select(
         "delivery_id", "institution_id", "received_at", F.lit("payload does not parse").alias("reason"))
-    bad_query = (bad.writeStream.format("parquet").option("path", f"{sink}/bad")
-                 .option("checkpointLocation", f"{checkpoint}/bad").trigger(availableNow=True).start())
+    bad_writer = bad.writeStream.format("parquet").option("path", f"{sink}/bad").option(
+        "checkpointLocation", f"{checkpoint}/bad")
+    bad_query = (bad_writer.trigger(availableNow=True) if available_now
+                 else bad_writer.trigger(processingTime="1 minute")).start()
     query = writer.start()
     if available_now:
         query.awaitTermination()
