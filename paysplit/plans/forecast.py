@@ -28,6 +28,7 @@ from paysplit.operators.rules import (
     rule_catalogue,
 )
 from paysplit.functions.times import ts
+from paysplit.operators import valuation
 from paysplit.settings import CHANGED_SINCE_YEAR, NO_CHANGE_TIME, RunSettings
 from paysplit.sources.catalogue import Tables
 from paysplit.sources.layers import RAW_EXTRACT_COLUMNS
@@ -119,6 +120,24 @@ def payout_forecast(t: Tables, settings: RunSettings) -> DataFrame:
     return forecast_stages(t, settings).forecast
 
 
+def beneficiary_share_drift(t: Tables, before: dt.datetime, after: dt.datetime, settings: RunSettings) -> DataFrame:
+    """Beneficiaries whose percentage of a rule differs between two times, and what they are forecast at each.
+
+    Rules whose shares are the same at both times can't differ, so only rows of the others are priced.
+    """
+    old, new = (valuation.shares_at(t.share_history, moment) for moment in (before, after))
+    # Without invoices every payout is one row, so nothing has to be made distinct later.
+    batches = t.payout_batches.withColumn("invoices", F.slice("invoices", 1, 0))
+    rows = in_window(production_rows(t.procedure_lines, t.payouts, batches, t.accounts, t.encounters), settings)
+    criteria = t.payout_criteria
+    rows = matched(rostered(eligible_rows(rows.drop("patient_name"), settings), t, settings), criteria)
+    rows = rows.join(valuation.changed_share_rules(old, new), "rule_id", "left_semi")
+    rows = flagged(rows, criteria).filter(F.col("package_flag") == "N")
+    rows = attach_pricing(rows, rule_catalogue(criteria), PRICING_COLUMNS).filter(known_mode(F.col("calc_mode")))
+    rows = resolve_beneficiary(valuation.split_at_both(rows, old, new), t.people)
+    return valuation.share_drift(rows.withColumn("forecast_amount", priced_amount()))
+
+
 def raw_extract_rows(t: Tables, settings: RunSettings) -> DataFrame:
     """Forecast rows without the package filter or amounts, every mode kept, typed.
 

@@ -2,7 +2,7 @@
 
 A store folder holds three tables:
 
-* ``rows``: forecast rows of every run, partitioned by ``run_id``;
+* ``rows``: forecast rows of every run, partitioned by ``run_id``, with the rule and criterion that priced them;
 * ``tombstones``: (line_id, partic_seq) groups a run re-examined and found
   empty (no longer eligible, rostered or payable), partitioned by ``run_id``;
 * ``runs``: one record per committed run (its id, start and window).
@@ -18,6 +18,10 @@ source record whose change time, truncated to the minute, lies between the
 last mark minus five minutes and the run start, and recompute each such
 group whole.  The current snapshot keeps, per group, the rows of the latest
 run that delivered or emptied it.
+
+A change of a criterion or share changes no production row, so these runs miss
+it.  ``refresh_changed_rules`` commits a run of its own for them, which doesn't
+move the load mark.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysplit.functions.times import ts
+from paysplit.functions.times import ts, within
 from paysplit.operators.production import production_rows, with_change_time
 from paysplit.plans import forecast as fc
 from paysplit.plans.runs import run_id_for
@@ -40,9 +44,13 @@ from paysplit.sources.storage import read_if_present
 GROUP = ["line_id", "partic_seq"]
 ROW_COLUMNS = ["line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "forecast_amount"]
 STAMPS = "window_start timestamp_ntz, window_end timestamp_ntz, run_id string"
+#: Kind of the runs that follow changes of rules.
+RULES = "rules"
+PRICED_BY = ["rule_id", "criterion_id", "beneficiary_id", "changed_at"]
 TABLE_SCHEMAS = {
     "rows": "line_id bigint, partic_seq int, payout_id bigint, invoice_seq bigint, item_seq bigint, "
-            f"forecast_amount decimal(15,2), {STAMPS}",
+            "forecast_amount decimal(15,2), rule_id bigint, criterion_id bigint, beneficiary_id string, "
+            f"changed_at timestamp_ntz, {STAMPS}",
     "tombstones": f"line_id bigint, partic_seq int, {STAMPS}",
     "runs": "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, window_end timestamp_ntz, kind string",
 }
@@ -67,11 +75,12 @@ def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def _mark(runs: DataFrame | None) -> tuple[set[str], dt.datetime | None]:
+    """Ids of the committed runs, and the start of the latest one that loaded changed production."""
     if runs is None:
         return set(), None
-    recs = runs.select("run_id", "run_start").collect()
+    recs = runs.select("run_id", "run_start", "kind").collect()
     ids = {r["run_id"] for r in recs}
-    return ids, max((r["run_start"] for r in recs), default=None)
+    return ids, max((r["run_start"] for r in recs if r["kind"] != RULES), default=None)
 
 
 def changed_groups(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -94,8 +103,8 @@ def run_forecast_load(spark: SparkSession, base: str, store: str, run_start: dt.
     done, mark = _mark(runs)
     run_id = run_id_for(run_start)
     if run_id in done:
-        rec = runs.filter(F.col("run_id") == run_id).first()
-        return RunRecord(rec["run_id"], rec["run_start"], rec["window_start"], rec["window_end"], rec["kind"])
+        return _record(runs, run_id)
+    groups = None
     if mark is None:
         rec = RunRecord(run_id, run_start, full_start, run_start, "full")
         rows = fc.forecast_stages(t, settings.with_window(full_start, run_start)).forecast
@@ -105,15 +114,67 @@ def run_forecast_load(spark: SparkSession, base: str, store: str, run_start: dt.
         lines = t.procedure_lines.join(groups.select("line_id").distinct(), "line_id", "left_semi")
         production = production_rows(lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
         rows = fc.forecast_stages(t, settings, rows=production.join(groups, GROUP, "left_semi")).forecast
+    _commit(spark, store, rec, rows.withColumn("changed_at", ts(None)), groups)
+    return rec
+
+
+def _record(runs: DataFrame, run_id: str) -> RunRecord:
+    rec = runs.filter(F.col("run_id") == run_id).first()
+    return RunRecord(rec["run_id"], rec["run_start"], rec["window_start"], rec["window_end"], rec["kind"])
+
+
+def _commit(spark: SparkSession, store: str, rec: RunRecord, rows: DataFrame, groups: DataFrame | None) -> None:
+    """Write a run's rows, then a tombstone for each of its ``groups`` without rows, and its record last."""
     stamp = {"window_start": ts(rec.window_start), "window_end": ts(rec.window_end)}
-    own = f"{store}/rows/run_id={run_id}"
-    rows.select(*ROW_COLUMNS).withColumns(stamp).write.mode("overwrite").parquet(own)
+    own = f"{store}/rows/run_id={rec.run_id}"
+    rows.select(*ROW_COLUMNS, *PRICED_BY).withColumns(stamp).write.mode("overwrite").parquet(own)
     delivered = spark.read.parquet(own).select(*GROUP).distinct()
-    emptied = delivered.limit(0) if mark is None else groups.join(delivered, GROUP, "left_anti")
-    emptied.withColumns(stamp).write.mode("overwrite").parquet(f"{store}/tombstones/run_id={run_id}")
+    emptied = delivered.limit(0) if groups is None else groups.join(delivered, GROUP, "left_anti")
+    emptied.withColumns(stamp).write.mode("overwrite").parquet(f"{store}/tombstones/run_id={rec.run_id}")
     record = spark.createDataFrame([dataclasses.astuple(rec)], TABLE_SCHEMAS["runs"])
     record.coalesce(1).write.mode("append").parquet(f"{store}/runs")
-    return rec
+
+
+def changed_criteria(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """``criterion_id``, ``rule_id`` and ``changed_at`` of the criteria that changed in ``[start, end]``.
+
+    A criterion changes when it is updated, and when any share of its rule is updated or ends; the latest of these times
+    within the window counts.
+    """
+    shares = t.rule_shares.select("rule_id", F.explode(F.array("updated_at", "ends_at")).alias("changed_at"))
+    own = t.payout_criteria.select("criterion_id", "rule_id", F.col("updated_at").alias("changed_at"))
+    times = own.unionByName(t.payout_criteria.select("criterion_id", "rule_id").join(shares, "rule_id"))
+    return times.filter(within(F.col("changed_at"), start, end)).groupBy("criterion_id", "rule_id").agg(
+        F.max("changed_at").alias("changed_at"))
+
+
+def refresh_changed_rules(spark: SparkSession, base: str, store: str, run_start: dt.datetime, change_start: dt.datetime,
+                          change_end: dt.datetime, settings: RunSettings = RunSettings()) -> DataFrame:
+    """Forecast again what criteria or shares changed in ``[change_start, change_end]`` price; return these rows.
+
+    The run takes up every group in the settings' window that a changed criterion prices now, and every committed group
+    that one priced before: that group may have another price now, or none.  All are committed as one run, which the
+    current snapshot takes up.  Returned are the rows that a changed criterion prices now, with ``changed_at``.  A run
+    that is already committed is only read again.
+    """
+    t = Tables(spark, base)
+    runs = committed_runs(spark, store)
+    run_id = f"{run_id_for(run_start)}-{RULES}"
+    if run_id not in _mark(runs)[0]:
+        changed = stored(changed_criteria(t, change_start, change_end), "changed-criteria")
+        held = spark.createDataFrame([], "line_id bigint, partic_seq int")
+        if runs is not None:
+            held = current_rows(spark, store).join(changed.select("criterion_id"), "criterion_id", "left_semi").select(*GROUP)
+        held = stored(held.distinct().withColumn("_held", F.lit(True)), "groups-priced-before")
+        production = fc.all_production(t).join(held, GROUP, "left")
+        asked = within(F.col("performed_at"), settings.window_start, settings.window_end)
+        priced = fc.forecast_stages(t, settings, rows=production.filter(asked | F.col("_held")).drop("_held")).forecast
+        rows = priced.join(changed.select("criterion_id", "changed_at"), "criterion_id", "left").join(held, GROUP, "left")
+        rows = rows.withColumn("changed_at", F.when(asked, F.col("changed_at"))).filter("changed_at IS NOT NULL OR _held")
+        _commit(spark, store, RunRecord(run_id, run_start, change_start, change_end, RULES), rows, held.select(*GROUP))
+    own = _table(spark, store, "rows").filter((F.col("run_id") == run_id) & F.col("changed_at").isNotNull())
+    return own.select("line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "rule_id", "criterion_id",
+                      "beneficiary_id", "forecast_amount", "changed_at")
 
 
 def committed_rows(spark: SparkSession, store: str) -> DataFrame:
@@ -125,18 +186,24 @@ def committed_rows(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of every group; groups a later run emptied are absent.
+    """The latest committed version of every group; groups a later run emptied are absent."""
+    return current_rows(spark, store).select(
+        "line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "run_id", "forecast_amount")
+
+
+def current_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of the current snapshot with all that the store keeps of them.
 
     Rows and tombstones of committed runs are ranked per group by run start;
     the winning run's rows are kept unless it is a tombstone.  One shuffle on
     the group key; the run records are tiny and broadcast.
     """
-    runs = F.broadcast(committed_runs(spark, store).select("run_id", "run_start"))
+    # Runs that start at the same moment rank by their id.
+    runs = F.broadcast(committed_runs(spark, store).select("run_id", F.struct("run_start", "run_id").alias("run")))
     rows = _table(spark, store, "rows").join(runs, "run_id")
     tombs = _table(spark, store, "tombstones").join(runs, "run_id")
     latest = (
-        rows.select(*GROUP, "run_start").unionByName(tombs.select(*GROUP, "run_start"))
-        .groupBy(*GROUP).agg(F.max("run_start").alias("run_start"))
+        rows.select(*GROUP, "run").unionByName(tombs.select(*GROUP, "run"))
+        .groupBy(*GROUP).agg(F.max("run").alias("run"))
     )
-    return rows.join(latest, GROUP + ["run_start"], "left_semi").select(
-        "line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "run_id", "forecast_amount")
+    return rows.join(latest, GROUP + ["run"], "left_semi").drop("run")

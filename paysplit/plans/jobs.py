@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysplit.functions import text
-from paysplit.operators import denials, lookups, packages, payouts, physicians, recoveries, reports, rules
+from paysplit.operators import denials, lookups, packages, payouts, physicians, recoveries, reports, rules, valuation
+from paysplit.operators.denial_risk import denial_risk as risk_of_denial
 from paysplit.operators.pricing import priced_amount
 from paysplit.operators.production import payout_reversals as reversal_values
 from paysplit.operators.production import (
@@ -487,6 +488,30 @@ def heavy_executors(spark: SparkSession, base: str) -> DataFrame:
     return reports.heavy_executors(_t(spark, base).procedure_lines)
 
 
+# -- changes of rules and shares --------------------------------------------------------------
+
+def recorded_rule_impact(spark: SparkSession, base: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Procedures whose recorded payout criterion isn't the one that applies, with the difference in payout."""
+    t = _t(spark, base)
+    rows = in_window(eligible_rows(fc.all_production(t), settings), settings).filter(
+        F.col("recorded_criterion_id").isNotNull()).dropDuplicates(["line_id", "partic_seq"])
+    terms = valuation.criterion_terms(t.payout_criteria, t.rule_shares, settings.as_of)
+    return valuation.recorded_rule_impact(fc.matched(rows.drop("patient_name"), t.payout_criteria), terms)
+
+
+def beneficiary_share_drift(spark: SparkSession, base: str, before: dt.datetime = dt.datetime(2025, 1, 1),
+                            after: dt.datetime = DEFAULT_SETTINGS.as_of,
+                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Beneficiaries whose share of a rule changed between two times, with the forecast amounts that moved."""
+    return fc.beneficiary_share_drift(_t(spark, base), before, after, settings)
+
+
+def denial_risk(spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2025, 11, 1)) -> DataFrame:
+    """Probability that insurers deny each line performed since ``cutoff``, learned from earlier lines and returns."""
+    t = _t(spark, base)
+    return risk_of_denial(t.procedure_lines, t.accounts, t.encounters, t.return_denials, t.reference_codes, cutoff)
+
+
 # -- runs, landing and validation -------------------------------------------------------------
 
 def source_validation(spark: SparkSession, base: str) -> DataFrame:
