@@ -42,7 +42,7 @@ def _base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
             made.append(np.multiply.accumulate(steps))
-        if size > 4 * BLOCK_BYTES:  # for one very long document only
+        if size > 2 * BLOCK_BYTES:  # for one very long document only
             return made[0], made[1]
         _powers = made[0], made[1]
     return _powers

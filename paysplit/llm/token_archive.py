@@ -17,7 +17,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ from tokenizers import Tokenizer
 END_ID = 2
 #: Ids in a frame before the next one begins; a longer document has a frame of its own.
 FRAME_IDS = 1 << 16
-#: Words whose ids a task remembers.
-MEMORY_WORDS = 600_000
+#: Words whose ids a task remembers, and those of them that stay when there are more or the task ends.  Frequent words come
+#: early, so the first ones are worth keeping.
+MEMORY_WORDS = 300_000
+KEPT_WORDS = 50_000
 
 _SKIPPABLE = 0x184D2A50
 _SEPARATOR = struct.pack("<II", _SKIPPABLE, 0)
@@ -71,6 +73,14 @@ class _Vocabulary(dict):
         super().__init__()
         self.encode, self.ids, self.ends = encode, array("I"), array("q", [0])
 
+    def first(self, count: int) -> _Vocabulary:
+        """A copy with the first words only."""
+        held = _Vocabulary(self.encode)
+        held.update(islice(self.items(), count))
+        held.ends = self.ends[:len(held) + 1]
+        held.ids = self.ids[:held.ends[-1]]
+        return held
+
     def __missing__(self, word: str) -> int:
         self.ids.extend(self.encode(word))
         self.ends.append(len(self.ids))
@@ -97,13 +107,17 @@ class Encoder:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def forget(self) -> None:
+        """Free the memory of all but the first words."""
+        self._known = self._known.first(KEPT_WORDS)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
         if not self._by_word or any(token in text for text in texts for token in self._special):
             found = [self._encode_text(text) for text in texts]
             return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
         if len(self._known) > MEMORY_WORDS:
-            self._known = _Vocabulary(self._encode_word)
+            self.forget()
         words = [_words(text) for text in texts]
         numbers = np.fromiter(map(self._known.__getitem__, chain.from_iterable(words)), np.int64)
         ends, known = np.frombuffer(self._known.ends, np.int64), np.frombuffer(self._known.ids or b"", np.uint32)
@@ -160,6 +174,7 @@ def write_archives(docs: DataFrame, folder: str, tokenizer_file: str, id_column:
                         held, held_ids, documents = [], 0, 0
         if documents:
             yield _record(archive.frame(np.concatenate(held), documents))
+        encoder.forget()  # the worker goes on to other tasks
         if archive.ids:
             yield _record(archive.seek_table())
 
