@@ -108,3 +108,13 @@ def read_landed(spark: SparkSession, root: str, fmt: str, schema: StructType, pa
            .option("nullValue", NULL_MARKER).csv(path))
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
                       "load_date", "run_id")
+
+
+def read_ragged(spark: SparkSession, root: str) -> DataFrame:
+    """All runs landed as Parquet under ``root``, as one table, though their columns differ.
+
+    Columns are matched by name.  One that a run lacks is NULL in its rows and has the type of the runs that have it; a run
+    without rows adds its columns too.  Each row has its run's ``load_date`` and ``run_id``.  A column that two runs landed
+    with types that don't fit together is an error.
+    """
+    return spark.read.option("basePath", root).option("mergeSchema", "true").parquet(root)

@@ -78,3 +78,16 @@ def test_bronze_rejects_carry_every_reason(spark):
     assert sorted(rej["reasons"]) == sorted([
         "line_id: not an integer", "share_pct: not a decimal(5,2)", "calc_mode: longer than 10",
         "load_start: not a timestamp", "line_id: required", "partic_seq: required"])
+
+
+def test_runs_with_different_columns_read_as_one_table(spark, tmp_path):
+    """Made-up runs: an early one without amounts, one with its columns turned round, and an empty one with a further column."""
+    root, df = str(tmp_path / "ragged"), spark.createDataFrame(ROWS, SCHEMA)
+    runs = {"r1": df.drop("amount").filter("id < 3"), "r2": df.select(*reversed(df.columns)).filter("id >= 3"),
+            "r3": df.withColumn("note", df.name).limit(0)}
+    for k, (run_id, rows) in enumerate(runs.items()):
+        landing.land_run(rows, root, dt.datetime(2026, 1, k + 1), run_id, "parquet")
+    back = landing.read_ragged(spark, root)
+    assert dict(back.dtypes)["amount"] == "decimal(15,2)" and dict(back.dtypes)["note"] == "string"
+    want = [("r1" if row[0] < 3 else "r2", row[0], row[1], None if row[0] < 3 else row[2], row[3], None) for row in ROWS]
+    assert sorted(map(tuple, back.select("run_id", "id", "name", "amount", "at", "note").collect())) == sorted(want)
