@@ -20,14 +20,23 @@ group whole.  The current snapshot keeps, per group, the rows of the latest
 run that delivered or emptied it.
 
 A change of a criterion or share changes no production row, so these runs miss
-it.  ``refresh_changed_rules`` commits a run of its own for them, which doesn't
-move the load mark.
+it.  ``refresh_changed_rules`` commits a run of its own for them, and so does every
+micro-batch of a stream of lines; neither moves the load mark.
+
+Runs pile up, and each makes the current snapshot slower to read.  ``compact_runs``
+folds them into a base: a folder under ``bases`` with each group's latest rows or
+tombstone, and a record in ``folds`` that names the runs in it.  The record comes
+last and nothing is removed, so a fold that stops midway changes nothing, readers
+keep the files that they began with, and runs committed meanwhile are read beside
+the base.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +53,8 @@ from paysplit.sources.storage import read_if_present
 GROUP = ["line_id", "partic_seq"]
 ROW_COLUMNS = ["line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "forecast_amount"]
 STAMPS = "window_start timestamp_ntz, window_end timestamp_ntz, run_id string"
-#: Kind of the runs that follow changes of rules.
-RULES = "rules"
+#: Kinds of the runs that follow changes of rules, and of a stream's micro-batches.
+RULES, STREAM = "rules", "stream"
 PRICED_BY = ["rule_id", "criterion_id", "beneficiary_id", "changed_at"]
 TABLE_SCHEMAS = {
     "rows": "line_id bigint, partic_seq int, payout_id bigint, invoice_seq bigint, item_seq bigint, "
@@ -53,6 +62,7 @@ TABLE_SCHEMAS = {
             f"changed_at timestamp_ntz, {STAMPS}",
     "tombstones": f"line_id bigint, partic_seq int, {STAMPS}",
     "runs": "run_id string, run_start timestamp_ntz, window_start timestamp_ntz, window_end timestamp_ntz, kind string",
+    "folds": "base_id string, run_ids array<string>",
 }
 
 
@@ -80,7 +90,7 @@ def _mark(runs: DataFrame | None) -> tuple[set[str], dt.datetime | None]:
         return set(), None
     recs = runs.select("run_id", "run_start", "kind").collect()
     ids = {r["run_id"] for r in recs}
-    return ids, max((r["run_start"] for r in recs if r["kind"] != RULES), default=None)
+    return ids, max((r["run_start"] for r in recs if r["kind"] not in (RULES, STREAM)), default=None)
 
 
 def changed_groups(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -114,7 +124,7 @@ def run_forecast_load(spark: SparkSession, base: str, store: str, run_start: dt.
         lines = t.procedure_lines.join(groups.select("line_id").distinct(), "line_id", "left_semi")
         production = production_rows(lines, t.payouts, t.payout_batches, t.accounts, t.encounters)
         rows = fc.forecast_stages(t, settings, rows=production.join(groups, GROUP, "left_semi")).forecast
-    _commit(spark, store, rec, rows.withColumn("changed_at", ts(None)), groups)
+    commit_run(spark, store, rec, rows.withColumn("changed_at", ts(None)), groups)
     return rec
 
 
@@ -123,7 +133,7 @@ def _record(runs: DataFrame, run_id: str) -> RunRecord:
     return RunRecord(rec["run_id"], rec["run_start"], rec["window_start"], rec["window_end"], rec["kind"])
 
 
-def _commit(spark: SparkSession, store: str, rec: RunRecord, rows: DataFrame, groups: DataFrame | None) -> None:
+def commit_run(spark: SparkSession, store: str, rec: RunRecord, rows: DataFrame, groups: DataFrame | None) -> None:
     """Write a run's rows, then a tombstone for each of its ``groups`` without rows, and its record last."""
     stamp = {"window_start": ts(rec.window_start), "window_end": ts(rec.window_end)}
     own = f"{store}/rows/run_id={rec.run_id}"
@@ -171,7 +181,7 @@ def refresh_changed_rules(spark: SparkSession, base: str, store: str, run_start:
         priced = fc.forecast_stages(t, settings, rows=production.filter(asked | F.col("_held")).drop("_held")).forecast
         rows = priced.join(changed.select("criterion_id", "changed_at"), "criterion_id", "left").join(held, GROUP, "left")
         rows = rows.withColumn("changed_at", F.when(asked, F.col("changed_at"))).filter("changed_at IS NOT NULL OR _held")
-        _commit(spark, store, RunRecord(run_id, run_start, change_start, change_end, RULES), rows, held.select(*GROUP))
+        commit_run(spark, store, RunRecord(run_id, run_start, change_start, change_end, RULES), rows, held.select(*GROUP))
     own = _table(spark, store, "rows").filter((F.col("run_id") == run_id) & F.col("changed_at").isNotNull())
     return own.select("line_id", "partic_seq", "payout_id", "invoice_seq", "item_seq", "rule_id", "criterion_id",
                       "beneficiary_id", "forecast_amount", "changed_at")
@@ -194,16 +204,82 @@ def current_snapshot(spark: SparkSession, store: str) -> DataFrame:
 def current_rows(spark: SparkSession, store: str) -> DataFrame:
     """The rows of the current snapshot with all that the store keeps of them.
 
-    Rows and tombstones of committed runs are ranked per group by run start;
-    the winning run's rows are kept unless it is a tombstone.  One shuffle on
-    the group key; the run records are tiny and broadcast.
+    Rows and tombstones of the newest base and of the runs committed since are
+    ranked per group by run start; the winning run's rows are kept unless it is
+    a tombstone.  One shuffle on the group key, and none right after a fold.
     """
-    # Runs that start at the same moment rank by their id.
-    runs = F.broadcast(committed_runs(spark, store).select("run_id", F.struct("run_start", "run_id").alias("run")))
-    rows = _table(spark, store, "rows").join(runs, "run_id")
-    tombs = _table(spark, store, "tombstones").join(runs, "run_id")
-    latest = (
-        rows.select(*GROUP, "run").unionByName(tombs.select(*GROUP, "run"))
-        .groupBy(*GROUP).agg(F.max("run").alias("run"))
-    )
-    return rows.join(latest, GROUP + ["run"], "left_semi").drop("run")
+    entries, _, new_runs = _entries(spark, store)
+    if not new_runs:
+        return entries["rows"].drop("run")
+    return entries["rows"].join(_latest(entries), GROUP + ["run"], "left_semi").drop("run")
+
+
+def run_entries(spark: SparkSession, store: str, name: str, run_ids: list[str]) -> DataFrame:
+    """The ``rows`` or ``tombstones`` of the given committed runs; no other files are read."""
+    folders = [f"{store}/{name}/run_id={run_id}" for run_id in run_ids]
+    return spark.read.schema(TABLE_SCHEMAS[name]).option("basePath", f"{store}/{name}").parquet(*folders)
+
+
+def _newest_base(spark: SparkSession, store: str) -> tuple[str | None, list[str]]:
+    """Id of the base that holds most runs, and these runs."""
+    folds = read_if_present(spark, f"{store}/folds", TABLE_SCHEMAS["folds"])
+    newest = None if folds is None else folds.orderBy(F.size("run_ids").desc(), "base_id").first()
+    return (newest["base_id"], newest["run_ids"]) if newest else (None, [])
+
+
+def _entries(spark: SparkSession, store: str) -> tuple[dict[str, DataFrame], list[str], list[str]]:
+    """Rows and tombstones of the newest base and of all runs that it lacks; ids of the runs in the base and of the others.
+
+    ``run`` is the place of an entry's run among all: its start, and its id for runs that start at the same moment.
+    """
+    base, folded = _newest_base(spark, store)  # before the runs: every run in a base has a record by then
+    runs = committed_runs(spark, store).select("run_id", F.struct("run_start", "run_id").alias("run"))
+    new_runs = sorted({r["run_id"] for r in runs.select("run_id").collect()} - set(folded))
+    entries = {}
+    for name in ("rows", "tombstones"):
+        parts = [run_entries(spark, store, name, new_runs)] if new_runs else []
+        if base:
+            parts.append(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{store}/bases/{base}/{name}"))
+        entries[name] = reduce(DataFrame.unionByName, parts).join(F.broadcast(runs), "run_id")  # one record per run
+    return entries, folded, new_runs
+
+
+def _latest(entries: dict[str, DataFrame]) -> DataFrame:
+    """The latest run that took up each group."""
+    touched = entries["rows"].select(*GROUP, "run").unionByName(entries["tombstones"].select(*GROUP, "run"))
+    return touched.groupBy(*GROUP).agg(F.max("run").alias("run"))
+
+
+def compact_runs(spark: SparkSession, store: str) -> None:
+    """Fold every committed run, micro-batches of streams included, into a new base.
+
+    The current snapshot then reads the base and later runs only, and is the same as before.  The base keeps the
+    tombstone of an emptied group: a run may still be committed that started before the one that emptied it.  Without
+    new runs there is nothing to do.  The folded runs stay for their readers and for the history of the forecast.
+    """
+    if committed_runs(spark, store) is None:
+        return
+    entries, folded, new_runs = _entries(spark, store)
+    if not new_runs:
+        return
+    latest, base = stored(_latest(entries), "latest-runs"), uuid.uuid4().hex
+    for name, rows in entries.items():
+        rows.join(latest, GROUP + ["run"], "left_semi").drop("run").write.parquet(f"{store}/bases/{base}/{name}")
+    record = spark.createDataFrame([(base, sorted([*folded, *new_runs]))], TABLE_SCHEMAS["folds"])
+    record.coalesce(1).write.mode("append").parquet(f"{store}/folds")
+
+
+def commit_lines(spark: SparkSession, store: str, run_id: str, run_start: dt.datetime, lines: DataFrame,
+                 production: DataFrame, rows: DataFrame) -> None:
+    """Commit the forecast ``rows`` of whole ``lines`` (``line_id``) as a run, unless that run is committed already.
+
+    Every group of these lines is replaced: those in ``production`` and those that the store still holds.
+    """
+    runs = committed_runs(spark, store)
+    if run_id in _mark(runs)[0]:
+        return
+    groups = production.select(*GROUP)
+    if runs is not None:
+        groups = groups.unionByName(current_rows(spark, store).join(lines, "line_id", "left_semi").select(*GROUP))
+    record = RunRecord(run_id, run_start, run_start, run_start, STREAM)
+    commit_run(spark, store, record, rows.withColumn("changed_at", ts(None)), stored(groups.distinct(), "stream-groups"))

@@ -10,12 +10,17 @@ batch changes nothing and late data is never dropped for being late.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paysplit.operators import denials
 from paysplit.plans import forecast as fc
+from paysplit.plans.incremental import commit_lines
 from paysplit.session import stored
 from paysplit.settings import RunSettings
 from paysplit.sources import roster
@@ -65,15 +70,40 @@ def forecast_stream_load(spark: SparkSession, base: str, source: str, sink: str,
     whole, and replaces those lines in ``sink/forecast``.  No batch rereads
     the history of the stream.
     """
+    def deliver(lines: DataFrame, production: DataFrame, forecast: DataFrame, batch_id: int) -> None:
+        groups.write_batch(forecast.select(*FORECAST_STREAM_COLUMNS), lines, f"{sink}/forecast", batch_id)
+
+    return _forecast_stream(spark, base, source, deliver, checkpoint, settings, files_per_batch, available_now)
+
+
+def forecast_stream_runs(spark: SparkSession, base: str, source: str, store: str, checkpoint: str,
+                         clock: Callable[[], dt.datetime], settings: RunSettings = UNBOUNDED, files_per_batch: int = 1,
+                         available_now: bool = True):
+    """The same forecast, with each micro-batch committed as a run of a forecast store beside the scheduled loads.
+
+    The store's current snapshot takes the batches up by the time that ``clock`` gives when a batch is handled, and
+    ``compact_runs`` folds them with all other runs.  A replayed batch that was committed is skipped.  Runs are named
+    after the checkpoint folder, so a stream that starts anew needs a new one.
+    """
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def deliver(lines: DataFrame, production: DataFrame, forecast: DataFrame, batch_id: int) -> None:
+        commit_lines(spark, store, f"stream-{name}-{batch_id:09d}", clock(), lines, production, forecast)
+
+    return _forecast_stream(spark, base, source, deliver, checkpoint, settings, files_per_batch, available_now)
+
+
+def _forecast_stream(spark: SparkSession, base: str, source: str, deliver: Callable, checkpoint: str,
+                     settings: RunSettings, files_per_batch: int, available_now: bool):
+    """Forecast the lines whose latest version changed, and ``deliver`` each micro-batch."""
     t = Tables(spark, base)
-    lines = _source(spark, "procedure_lines", source, files_per_batch)
-    latest = latest_versions(lines)
+    latest = latest_versions(_source(spark, "procedure_lines", source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = stored(batch, "line-versions")  # two writes read it
+        batch = stored(batch, "line-versions")  # several writes read it
         production = fc.production_rows(batch, t.payouts, t.payout_batches, t.accounts, t.encounters)
-        rows = fc.forecast_stages(t, settings, rows=production).forecast.select(*FORECAST_STREAM_COLUMNS)
-        groups.write_batch(rows, batch.select("line_id"), f"{sink}/forecast", batch_id)
+        forecast = fc.forecast_stages(t, settings, rows=production).forecast
+        deliver(batch.select("line_id"), production, forecast, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
