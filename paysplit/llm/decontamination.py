@@ -1,9 +1,9 @@
 """Benchmark decontamination with spaced seeds.
 
 A seed is the hash of five words at fixed places within up to eight; the words between them may differ.  Seeds of the
-documents meet those of the benchmark in a join.  Each hit proves five equal words, so the hits of one document and one
-benchmark item at the same distance show which words of the item the document repeats, substitutions left out.  An item with
-fewer than five words is a single seed, all of it.
+documents meet those of the benchmark in a join.  Every seed carries the words around it, and each hit compares those of the
+document with those of the item, word by word.  However two of thirteen words were changed, one seed at least is left.  An
+item with fewer than five words is a single seed, all of it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ SPACED = 3
 OVERLAP_WORDS = 13
 LEAST_SHARE = 0.8
 
-_SEED_COLUMNS = "id {kind}, place int, mask int, seed long"
+#: Seeds that are handed on together, with the words around them.
+HANDED_ON = 1 << 14
 
 
 def _seeds(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,8 +54,19 @@ def _first_uses(row: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return order[new]
 
 
-def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
-    """The seeds of the texts (``id``, ``text``) that the filter lets through, and the place of their first words.
+def _around(block: Block, at: np.ndarray, reach: int) -> pa.Array:
+    """For each word its own hash and those of ``reach`` words on both sides, 0 beyond the text."""
+    near = at[:, None] + np.arange(-reach, reach + 1)
+    row = block.word_row[at]
+    inside = (near >= block.first_word[row][:, None]) & (near < block.first_word[row + 1][:, None])
+    words = np.where(inside, block.words[np.where(inside, near, 0)] | np.uint64(1), np.uint64(0))
+    width = 8 * near.shape[1]
+    return pa.Array.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(words)]).cast(pa.binary())
+
+
+def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None, reach: int) -> DataFrame:
+    """The seeds of the texts (``id``, ``text``) that the filter lets through: the place of their first words, and the
+    hashes of the words around these.
 
     Without a filter the texts are items, and seeds of under five words are only taken if they are a whole item.
     """
@@ -73,24 +85,36 @@ def _seed_rows(texts: DataFrame, filter_bits: np.ndarray | None) -> DataFrame:
                 if mask >= SPACED:  # one use proves the whole item
                     first = _first_uses(block.word_row[at], seeds)
                     at, seeds = at[first], seeds[first]
-                row = block.word_row[at]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), pa.array((at - block.first_word[row]).astype(np.int32)),
-                     pa.array(np.full(len(at), mask, np.int32)), pa.array(seeds.view(np.int64))],
-                    ["id", "place", "mask", "seed"])
+                for begin in range(0, len(at), HANDED_ON):
+                    some = at[begin:begin + HANDED_ON]
+                    row = block.word_row[some]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(row)), pa.array((some - block.first_word[row]).astype(np.int32)),
+                         pa.array(block.n_words[row].astype(np.int32)), pa.array(np.full(len(some), mask, np.int32)),
+                         pa.array(seeds[begin:begin + HANDED_ON].view(np.int64)), _around(block, some, reach)],
+                        ["id", "place", "n_words", "mask", "seed", "around"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, _SEED_COLUMNS.format(kind=kind))
+    return texts.mapInArrow(run, f"id {kind}, place int, n_words int, mask int, seed long, around binary")
+
+
+def _best_overlap(doc: np.ndarray, item: np.ndarray, compared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Most equal words in any ``compared`` words in a row of the item that hold the seed's first word, and where those begin,
+    counted from that word.
+
+    ``doc`` and ``item`` have a row per hit: the words around the seed, which stands in the middle.
+    """
+    reach = item.shape[1] // 2
 
+    def sums(flags: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(flags), 2 * reach + 2), np.int32)
+        np.cumsum(flags, axis=1, out=total[:, 1:])
+        return np.take_along_axis(total, np.arange(reach + 1) + compared[:, None], axis=1) - total[:, :reach + 1]
 
-def _best_overlap(hits: np.ndarray, item_words: int, overlap_words: int) -> tuple[int, int]:
-    """Most words that the hits prove within ``overlap_words`` of the item, and where those begin."""
-    covered = np.zeros(item_words, np.int64)
-    covered[(hits[:, :1] + MASKS[hits[:, 1]]).ravel()] = 1
-    total = np.concatenate([[0], np.cumsum(covered)])
-    width = min(overlap_words, item_words)
-    inside = total[width:] - total[:-width]
-    return int(inside.max()), int(inside.argmax())
+    equal = np.where(sums(item != 0) == compared[:, None], sums((doc == item) & (item != 0)), -1)
+    equal[np.arange(reach + 1) + compared[:, None] <= reach] = -1  # ends before the seed
+    best = equal.argmax(axis=1)
+    return equal[np.arange(len(equal)), best], best - reach
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -98,45 +122,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that repeat part of a benchmark item: a row for each document and item with a leak.
 
-    Columns: the two ids, ``start`` (the document's word at which the best overlap begins), ``matched`` (proven equal
-    words) and ``compared`` (``overlap_words``, or all words of a shorter item).  A leak has at least ``least_share``
-    of the compared words; items with under five words must be repeated whole.  Letters A to Z match in either case.
+    Columns: the two ids, ``start`` (the document's word at which the best overlap begins), ``matched`` (equal words in
+    it) and ``compared`` (``overlap_words``, or all words of a shorter item).  A leak has at least ``least_share``
+    of the compared words, each at its place, and among them those of one seed.  That is so for all leaks of thirteen
+    words with two changed; in items of 5 to 11 words some places of a change hide a leak, and those with under five
+    words must be repeated whole.  Letters A to Z match in either case.
     Null texts, items without words and documents without leaks have no rows; rows that share an id are taken as one
     document.
     """
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).dropna()
-    length = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    seeds = _seed_rows(items, None)
-    lengths = items.groupBy("id").agg(F.max(length).alias("item_words"))
+    seeds = _seed_rows(items, None, overlap_words - 1)
     known = hash_filter(seeds.select("seed"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    hits = _seed_rows(texts, known).join(
-        seeds.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "mask", "seed"), ["seed", "mask"])
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    found = (hits.groupBy("id", "item", shift)
-             .agg(F.collect_set(F.struct("item_place", "mask")).alias("hits"))
-             .join(lengths.withColumnRenamed("id", "item"), "item"))
+    hits = _seed_rows(texts, known, overlap_words - 1).drop("n_words").join(
+        seeds.select(F.col("id").alias("item"), "n_words", F.col("around").alias("item_around"), "mask", "seed"),
+        ["seed", "mask"]).select("id", "item", "place", "n_words", "around", "item_around")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, start, matched, compared = [], [], [], []
-            for k, (shift, hits, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in
-                                                            ("shift", "hits", "item_words")), strict=True)):
-                pairs = np.array([(hit["item_place"], hit["mask"]) for hit in hits])
-                most, first = _best_overlap(pairs, words, overlap_words)
-                if most >= least_share * min(overlap_words, words):
-                    kept.append(k)
-                    start.append(max(shift + first, 0))
-                    matched.append(most)
-                    compared.append(min(overlap_words, words))
-            some = batch.take(pa.array(kept, pa.int64()))
+            if not batch.num_rows:
+                continue
+            doc, item = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                         for c in ("around", "item_around"))
+            compared = np.minimum(batch.column("n_words").to_numpy(), overlap_words)
+            matched, begin = _best_overlap(doc, item, compared)
+            start = np.maximum(batch.column("place").to_numpy() + begin, 0)
+            kept = np.flatnonzero(matched >= least_share * compared)
+            some = batch.take(pa.array(kept))
             yield pa.RecordBatch.from_arrays(
-                [some.column("id"), some.column("item"), *(pa.array(x, pa.int32()) for x in (start, matched, compared))],
+                [some.column("id"), some.column("item"), *(pa.array(x[kept].astype(np.int32)) for x in (start, matched, compared))],
                 ["id", "item", "start", "matched", "compared"])
 
-    kinds = [found.schema[c].dataType.simpleString() for c in ("id", "item")]
-    leaks = found.select("id", "item", "shift", "hits", "item_words").mapInArrow(
-        verify, f"id {kinds[0]}, item {kinds[1]}, start int, matched int, compared int")
+    kinds = [hits.schema[c].dataType.simpleString() for c in ("id", "item")]
+    leaks = hits.mapInArrow(verify, f"id {kinds[0]}, item {kinds[1]}, start int, matched int, compared int")
     best = F.max(F.struct("matched", (-F.col("start")).alias("start"), "compared")).alias("best")
     return leaks.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.start")).alias("start"),

@@ -240,6 +240,31 @@ def test_short_items_are_found(spark):
         (0, 0, 2, 1, 1), (2, 0, 0, 1, 1)]
 
 
+def test_leaks_equal_a_comparison_at_every_place(spark):
+    """Items with one to three words changed at all places, alone or within a made-up text, against all alignments."""
+    items = [prose(800, 13), prose(801, 16), prose(802, 9)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = [changed(items[0], places) for n in (1, 2, 3) for places in combinations(range(13), n)]
+    texts += [f"{prose(k, 30)} {changed(items[1], places)} {prose(k + 1, 30)}" for k, places in enumerate(combinations(range(16), 2))]
+    texts += [changed(items[2], [k]) for k in range(9)] + [" ".join(items[1].split()[2:]), " ".join(items[1].split()[:12])]
+
+    def overlap(text, item):
+        """Most equal words, at one distance, in thirteen words in a row of the item, and the first place of these."""
+        doc, item = words(text.translate(LOWER)), words(item.translate(LOWER))
+        width = min(13, len(item))
+        return max((sum(0 <= place + k < len(doc) and doc[place + k] == item[begin + k] for k in range(width)), -max(place, 0))
+                   for begin in range(len(item) - width + 1) for place in range(-width, len(doc)))
+
+    expected = {}
+    for k, text in enumerate(texts):
+        for i, item in enumerate(items):
+            most, start = overlap(text, item)
+            if most >= 0.8 * min(13, len(item.split())):
+                expected[k, i] = -start, most
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): (r["start"], r["matched"]) for r in found} == expected
+
+
 def test_chunks_survive_insertions():
     passage = prose(3, 400)
     blocks = [Block(pa.array([text])) for text in (passage, f"Put before it. {passage}", f"{passage[:900]}new {passage[900:]}")]
