@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers in one rendered dialogue; longer conversations go on in further parts.
-PART_TURNS = 256
 SYSTEM = "system"
 
 
@@ -20,11 +18,10 @@ def _plain(text: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn",
-                        speaker_column: str = "role", text_column: str = "text",
-                        part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation, participant and part.
+                        speaker_column: str = "role", text_column: str = "text") -> DataFrame:
+    """One row per conversation and participant, however long the conversation is.
 
-    Columns: the conversation, ``assistant`` (whose view it is), ``part`` (from 0), ``turns`` (how many there are),
+    Columns: the conversation, ``assistant`` (whose view it is), ``turns`` (how many there are),
     ``text`` (the rendered dialogue) and ``learned``: start and stop of the assistant's words in ``text``, in
     characters, each with the mark that ends the turn.  Everything outside those spans is masked.
 
@@ -42,18 +39,17 @@ def rotate_perspectives(turns: DataFrame, conversation_column: str = "conv_id",
     header = (F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM)
               .when(F.col("speaker").isNull(), "user").otherwise(F.concat(F.lit("user name="), name)))
     seen = seen.select("conv", "assistant", "turn", "speaker", "words", own.alias("own"),
-                       F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("int").alias("part"),
                        F.concat(F.lit("<|im_start|>"), header, F.lit("\n")).alias("opening"))
     closing = "<|im_end|>"
     piece = F.concat("opening", "words", F.lit(closing + "\n"))
-    dialogue = Window.partitionBy("conv", "assistant", "part").orderBy("turn", "speaker", "words")
+    dialogue = Window.partitionBy("conv", "assistant").orderBy("turn", "speaker", "words")
     stop = F.sum(F.length("piece")).over(dialogue.rowsBetween(Window.unboundedPreceding, 0)) - 1
     placed = seen.withColumn("piece", piece).select(
-        "conv", "assistant", "part", "own", "piece", F.row_number().over(dialogue).alias("place"),
+        "conv", "assistant", "own", "piece", F.row_number().over(dialogue).alias("place"),
         stop.cast("int").alias("stop"), (F.length("words") + len(closing)).alias("size"))
-    found = placed.groupBy("conv", "assistant", "part").agg(
+    found = placed.groupBy("conv", "assistant").agg(
         F.array_sort(F.collect_list(F.struct("place", "piece", "own", "stop", "size"))).alias("pieces"))
     learned = F.transform(F.filter("pieces", lambda p: p["own"]),
                           lambda p: F.struct((p["stop"] - p["size"]).alias("start"), p["stop"].alias("stop")))
-    return found.select(F.col("conv").alias(conversation_column), "assistant", "part", F.size("pieces").alias("turns"),
+    return found.select(F.col("conv").alias(conversation_column), "assistant", F.size("pieces").alias("turns"),
                         F.array_join(F.col("pieces.piece"), "").alias("text"), learned.alias("learned"))
