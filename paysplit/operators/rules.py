@@ -1,10 +1,10 @@
 """Payout rules: the criterion catalogue, shares, rule matching and special values.
 
-Criteria and shares are small tables of fixed size.  Matching a production
-row to its criterion is done without a shuffle of the rows: criteria are
-grouped into bounded candidate lists keyed by procedure code and by internal
-procedure id, those lists are broadcast, and each row picks its most
-specific valid candidate with array expressions evaluated in the JVM.
+Criteria and shares are small tables of fixed size.  Criteria that can never
+win are left out; the others are grouped into short candidate lists, keyed by
+the attributes that they name.  Each production row looks up its lists by
+joins and picks its most specific valid candidate with array expressions
+evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -74,48 +74,57 @@ def active_shares(shares: DataFrame, as_of: dt.datetime) -> DataFrame:
     return share_catalogue(shares, as_of).filter(F.col("status") == "ATIVO").dropDuplicates(["rule_id", "item_seq"])
 
 
-# Attributes a criterion is indexed by: the first of these it names.  A row
-# then looks up one short candidate list per attribute with a broadcast hash
-# join instead of scanning every criterion.  Criteria naming none of them are
-# true wildcards and are checked against every row.
-INDEX_ATTRIBUTES = ["proc_code", "internal_proc_id", "insurer_id", "role", "executor_id", "establishment_id",
-                    "encounter_type"]
+# Sets of attributes that criteria are indexed by: the first of these of which a
+# criterion names all.  A row then looks up one short candidate list per set with
+# a hash join instead of scanning every criterion.  Most criteria name a procedure
+# code, popular codes in many criteria, so these are told apart by insurer or role.
+# Criteria naming none of the sets are wildcards and are checked against every row.
+INDEX_SETS = [("proc_code", "insurer_id"), ("proc_code", "role"), ("proc_code",), ("internal_proc_id",), ("insurer_id",),
+              ("role",), ("executor_id",), ("establishment_id",), ("encounter_type",)]
 
 
-def _candidate(criteria: DataFrame) -> Column:
-    spec = sum(F.when(x, 1).otherwise(0) for x in (
-        [F.col("proc_code").isNotNull() | F.col("proc_origin").isNotNull()]
-        + [F.col(a).isNotNull() for a in MATCH_ATTRIBUTES]))
-    return F.struct(
-        (-spec).alias("neg_specificity"), F.col("criterion_id"), F.col("rule_id"), F.col("proc_code"),
-        F.col("proc_origin"), *[F.col(a) for a in MATCH_ATTRIBUTES], F.col("valid_from"), F.col("valid_to"),
-    )
+def _candidate() -> Column:
+    """A criterion's sort key, match attributes and validity."""
+    named = ["proc_code IS NOT NULL OR proc_origin IS NOT NULL", *(f"{a} IS NOT NULL" for a in MATCH_ATTRIBUTES)]
+    specificity = " + ".join(f"int({test})" for test in named)
+    attributes = ", ".join(["criterion_id", "rule_id", "proc_code", "proc_origin", *MATCH_ATTRIBUTES, "valid_from", "valid_to"])
+    return F.expr(f"struct(-({specificity}) AS neg_specificity, {attributes})")
+
+
+def _index_key(attributes: tuple[str, ...]) -> str:
+    """SQL for the values of an index set as one text, NULL if any is missing."""
+    return "concat(" + ", ".join(f"'/', cast({a} AS string)" for a in attributes) + ")"
 
 
-def _index_attribute() -> Column:
-    """Name of the first index attribute a criterion names, NULL for a true wildcard."""
-    return F.coalesce(*[F.when(F.col(a).isNotNull(), F.lit(a)) for a in INDEX_ATTRIBUTES])
+def contenders(criteria: DataFrame) -> DataFrame:
+    """The criteria that can win a row.
+
+    A criterion can't if one with a lower id names the same attributes with the same values and is valid whenever it is.
+    """
+    same = " AND ".join(f"c.{a} <=> o.{a}" for a in ["proc_code", "proc_origin", *MATCH_ATTRIBUTES])
+    covered = F.expr(f"{same} AND o.criterion_id < c.criterion_id AND (o.valid_from IS NULL OR o.valid_from <= c.valid_from) "
+                     "AND (o.valid_to IS NULL OR o.valid_to >= c.valid_to)")
+    return criteria.alias("c").join(criteria.alias("o"), covered, "left_anti")
 
 
-def criterion_candidates(criteria: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Criteria grouped for lookup: one keyed candidate table per index attribute, plus the wildcards.
+def criterion_candidates(criteria: DataFrame) -> tuple[dict[tuple[str, ...], DataFrame], DataFrame]:
+    """Criteria grouped for lookup: one keyed candidate table per index set, plus the wildcards.
 
     Each candidate carries its match attributes, validity and a sort key of
     (fewest wildcards first, lowest criterion id).  One aggregation groups
-    every criterion by (index attribute, its value as text); each keyed
+    every criterion by (index set, its values as text); each keyed
     table is a filter of that one result, so the criteria are shuffled once.
     Criteria are a small dimension of fixed size.
     """
-    key_text = F.coalesce(*[F.col(a).cast("string") for a in INDEX_ATTRIBUTES])
-    c = criteria.select(_index_attribute().alias("_index"), key_text.alias("_key"), _candidate(criteria).alias("cand"))
-    grouped = c.filter(F.col("_index").isNotNull()).groupBy("_index", "_key").agg(
-        F.collect_list("cand").alias("_cands"))
+    keys = [f"CASE WHEN {_index_key(s)} IS NOT NULL THEN struct({n} AS index, {_index_key(s)} AS key) END"
+            for n, s in enumerate(INDEX_SETS)]
+    c = contenders(criteria).select(F.expr(f"coalesce({', '.join(keys)})").alias("_at"), _candidate().alias("cand"))
+    grouped = c.filter(F.col("_at").isNotNull()).groupBy("_at.index", "_at.key").agg(F.collect_list("cand").alias("_cands"))
     keyed = {
-        a: grouped.filter(F.col("_index") == a).select(
-            F.col("_key").alias(f"_key_{a}"), F.col("_cands").alias(f"_cands_{a}"))
-        for a in INDEX_ATTRIBUTES
+        s: grouped.filter(F.col("index") == n).select(F.col("key").alias(f"_key_{n}"), F.col("_cands").alias(f"_cands_{n}"))
+        for n, s in enumerate(INDEX_SETS)
     }
-    wild = c.filter(F.col("_index").isNull()).agg(F.collect_list("cand").alias("_cands_wild"))
+    wild = c.filter(F.col("_at").isNull()).agg(F.collect_list("cand").alias("_cands_wild"))
     return keyed, wild
 
 
@@ -128,16 +137,16 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
     in its validity, NULL bounds open.  The winner has the most non-NULL
     attributes, then the lowest criterion id.  No match gives NULLs.
 
-    The fact rows are never shuffled: each keyed candidate table is
-    broadcast (criteria are a fixed-size dimension) and joined on the row's
-    own attribute, the wildcard list is one literal, and the best candidate
-    is picked per row in the JVM.
+    Each keyed candidate table is joined on the row's own attributes; as long
+    as it is small enough for Spark to broadcast it, rows aren't shuffled.
+    The wildcard list is one literal, and the best candidate is picked per
+    row in the JVM.
     """
     keyed, wild = criterion_candidates(criteria)
     cols = rows.columns
     joined = rows
-    for a, table in keyed.items():
-        joined = joined.join(table, F.col(a).cast("string") == F.col(f"_key_{a}"), "left")
+    for n, (attributes, table) in enumerate(keyed.items()):
+        joined = joined.join(table, F.expr(f"{_index_key(attributes)} = _key_{n}"), "left")
     joined = joined.withColumn("_cands_wild", wild.scalar())
     # One SQL expression: the JVM parses it in a single call, however many candidate lists there are.
     tests = [f"(c.{a} IS NULL OR c.{a} = {a})" for a in ["proc_code", "proc_origin", *MATCH_ATTRIBUTES]]
@@ -149,7 +158,7 @@ def match_rules(rows: DataFrame, criteria: DataFrame) -> DataFrame:
         return (f"array_min(transform(filter({candidates}, c -> {applies}), "
                 "c -> struct(c.neg_specificity, c.criterion_id, c.rule_id)))")
 
-    winner = F.expr("least(" + ", ".join(best(f"_cands_{a}") for a in [*INDEX_ATTRIBUTES, "wild"]) + ")")
+    winner = F.expr("least(" + ", ".join(best(f"_cands_{n}") for n in [*range(len(INDEX_SETS)), "wild"]) + ")")
     return joined.select(*cols, winner["rule_id"].alias("rule_id"), winner["criterion_id"].alias("criterion_id"))
 
 
