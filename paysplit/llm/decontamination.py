@@ -27,7 +27,7 @@ OVERLAP_WORDS = 13
 LEAST_SHARE = 0.8
 
 #: Seeds that are handed on together, with the words around them.
-HANDED_ON = 1 << 14
+HANDED_ON = 1 << 11
 
 
 def _seeds(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
