@@ -31,6 +31,28 @@ def test_payout_versions_move_between_batches(spark, tmp_path):
     assert got == {10: (1, Decimal("3.00"), 1, Decimal("3.00")), 20: (1, Decimal("7.00"), 0, None)}
 
 
+def test_payouts_with_neighbouring_ids_share_a_state(spark):
+    """Versions of many payouts are compared together: the stream has far fewer states than payouts."""
+    rows = [pay(pid, 10, "A", "1.00", T[1]) for pid in range(-5, 3000)] + [pay(None, 10, "A", "1.00", T[1])]
+    versions = streams._payout_versions(table(spark, "payouts", rows))
+    assert versions.select("ids").distinct().count() == 5
+    assert versions.select("ids", "place").distinct().count() == len(rows)
+
+
+def test_payout_totals_of_odd_versions(spark, tmp_path):
+    """Null ids, batches, values and times, several versions in one delivery, and ids and values at their limits."""
+    source, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
+    big, most = 2 ** 62 + 1, "9999999999999.99"
+    table(spark, "payouts", [pay(big, big, "E", most, T[1]), pay(big + 1, big, "A", most, T[1]),
+                             pay(-1, 10, "A", "1.00", T[0]), pay(-1, 10, "A", "2.00", T[2]), pay(-1, 10, "A", "3.00", T[1]),
+                             pay(None, 10, None, "4.00", T[1]), pay(5, None, "A", "5.00", T[1]),
+                             pay(6, 10, "A", "6.00", None) | dict(released_at=T[1]),
+                             pay(7, 70, "E", "0.00", T[1]) | dict(released_value=None)]).coalesce(1).write.parquet(source)
+    streams.payout_batch_stream_totals(spark, source, sink, ckpt)
+    got = {r["batch_id"]: tuple(r)[1:] for r in streams.current_batch_totals(spark, sink).collect()}
+    assert got == {big: (2, 2 * Decimal(most), 1, Decimal(most)), 10: (3, Decimal("12.00"), 0, None), 70: (1, None, 1, None)}
+
+
 def test_forecast_stream_keeps_the_newest_line_version(spark, tmp_path):
     source = str(tmp_path / "lines")
     base = table(spark, "procedure_lines", [dict(line_id=1, proc_code=1, updated_at=T[2])])
