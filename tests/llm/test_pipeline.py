@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from paysplit.llm import jobs, perplexity
+from paysplit.llm.blocks import text_blocks
 from tests.llm.texts import empty, odd_rows
 
 
@@ -22,6 +25,15 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
     assert encoded.count() == docs.count()
 
 
+def test_quality_stage_learns_from_all_good_documents(spark, sf0001):
+    docs, labels = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1 AND coalesce(toxic, 0) = 0"), "doc_id", "left_semi").select("text").toArrow()
+    runs = [perplexity._runs(block)[0] for _, block in text_blocks(good.to_batches(), "text")]
+    counts = np.bincount(np.concatenate(runs), minlength=perplexity.SYMBOLS ** perplexity.ORDER)
+    model = jobs.fitted_perplexity(spark, docs, sf0001)
+    assert np.array_equal(model.log_probability, perplexity.interpolate(counts))
+
+
 @pytest.mark.parametrize("rows", [empty, odd_rows])
 def test_stages_take_odd_and_no_rows(spark, sf0001, rows):
     for _, stage in corpus_pipeline.STAGES:
