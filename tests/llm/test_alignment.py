@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -83,6 +84,19 @@ def test_equal_to_aligning_whole_texts(spark, monkeypatch):
     assert Counter(map(tuple, alignment.align_documents(table, *FILES).collect())) == want
 
 
+def test_every_text_is_aligned_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        seen.add(1)
+        return text
+
+    docs = spark.createDataFrame([(k, prose(k, 30), None, None) for k in range(40)], DOCS)
+    assert len(alignment.align_documents(docs.withColumn("text", read("text")), *FILES).collect()) == 40
+    assert seen.value == 40
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab' .s1\n\t\u00a0▁é你\u3000\x1c\x85\u180e\u200b\u200d") | st.characters(
     exclude_categories=["Cs"]), max_size=25), max_size=6))
@@ -97,6 +111,21 @@ def test_word_by_word_alignment_of_any_text(texts):
         assert sorted(pairs.tolist()) == sorted(a << 32 | b for first, second in want for a in first for b in second)
 
 
+def test_words_met_again_are_not_forgotten():
+    aligner = alignment.Aligner(ALIGNER.tokenizers, digests=True)
+    texts = ["one two", "two \u00e9t\u00e9  three two", "\u00e9t\u00e9"]
+
+    def written():
+        numbers, _ = aligner.align(texts)
+        return [aligner.texts[k] for k in numbers], aligner.document_links(numbers, numbers)[0].tolist()
+
+    aligner.align(["two", "seldom"])
+    before = written()
+    aligner.forget()
+    assert "two" in aligner.words and "seldom" not in aligner.words
+    assert written() == before
+
+
 @pytest.mark.parametrize("size", [0, 1, 63, 5000])
 def test_perfect_hash_numbers_every_key_once(size):
     keys = np.random.default_rng(size).integers(-2**63, 2**63 - 1, size)
