@@ -61,3 +61,12 @@ def test_forecast_stream_keeps_the_newest_line_version(spark, tmp_path):
         "append").parquet(source)
     latest = streams.latest_versions(spark.read.parquet(source))
     assert [(r["line_id"], r["proc_code"]) for r in latest.collect()] == [(1, 1)]
+
+
+def test_the_state_of_the_forecast_stream_has_the_partitions_asked_for(spark, sf0001, tmp_path):
+    source, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
+    table(spark, "procedure_lines", [dict(line_id=1, proc_code=1, updated_at=T[2])]).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.forecast_stream_load(spark, sf0001, source, sink, ckpt, state_partitions=3)
+    assert {p.name for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
