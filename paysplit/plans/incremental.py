@@ -215,9 +215,13 @@ def current_rows(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_entries(spark: SparkSession, store: str, name: str, run_ids: list[str]) -> DataFrame:
-    """The ``rows`` or ``tombstones`` of the given committed runs; no other files are read."""
-    folders = [f"{store}/{name}/run_id={run_id}" for run_id in run_ids]
-    return spark.read.schema(TABLE_SCHEMAS[name]).option("basePath", f"{store}/{name}").parquet(*folders)
+    """The ``rows`` or ``tombstones`` of the given committed runs; no other files are read.
+
+    A copied store may lack the folders of runs without rows or tombstones.
+    """
+    folders = f"{store}/{name}/run_id={{{','.join(run_ids)}}}"
+    found = read_if_present(spark, folders, TABLE_SCHEMAS[name], basePath=f"{store}/{name}")
+    return spark.createDataFrame([], TABLE_SCHEMAS[name]) if found is None else found
 
 
 def _newest_base(spark: SparkSession, store: str) -> tuple[str | None, list[str]]:
