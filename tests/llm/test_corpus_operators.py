@@ -226,6 +226,14 @@ def test_leaks_are_found_despite_substitutions(spark):
     assert decontamination.find_leaks(empty(spark), benchmark).count() == 0
 
 
+def test_leak_search_needs_one_python_worker_a_task(spark, capsys):
+    docs, items = (spark.sql(f"SELECT 1 AS {name}, 'some made-up words' AS text") for name in ("doc_id", "item_id"))
+    capsys.readouterr()
+    decontamination.find_leaks(docs, items).explain()
+    compare, read = capsys.readouterr().out.split("MapInArrow")[1:3]
+    assert "BroadcastHashJoin" in compare and "Exchange hashpartitioning(id" in compare and read
+
+
 def test_short_items_are_found(spark):
     """Made-up questions of one to seven words, each repeated twice in a longer text, and all but their last words."""
     items = [prose(700 + k, k) for k in range(1, 8)]
