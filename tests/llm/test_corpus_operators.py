@@ -204,6 +204,21 @@ def test_archives_give_back_every_id(spark, odd, tmp_path):
             token_archive.read_frame(bytes(broken), frames[0])
 
 
+def test_encoder_looks_up_each_word_once():
+    """Made-up texts: repeated words, short forms, all kinds of white space and other scripts."""
+    chance, encoder = random.Random(5), token_archive.Encoder(jobs.tokenizer_file())
+    tokenizer, parts = Tokenizer.from_file(jobs.tokenizer_file()), [
+        *" \n\t\r'abst12.,\xa0\x85\u3000\u00e9\u4f60\u0663\U0001f600", "'s", "'ll", "'re", "  "]
+    texts = [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(3000))]
+    ids, sizes = encoder.encode(Block(pa.array(texts)))
+    found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    seen = []
+    encode, encoder._encode_words = encoder._encode_words, lambda words: seen.append(words.rows) or encode(words)
+    encoder.encode(Block(pa.array(["one two", " two two one"] * 1000)))
+    assert seen == [3]
+
+
 def test_archives_of_no_rows(spark, tmp_path):
     token_archive.write_archives(empty(spark), str(tmp_path / "none"), jobs.tokenizer_file())
     assert token_archive.read_archives(spark, str(tmp_path / "none")).count() == 0
