Bronze load: raw rows are read and typed once

Symptom: bronze_load read and typed every landed raw row twice, once to write the bronze table and once to write the rejects.
Evidence: Both writes scanned all 707,848 landed rows; the query read 4,342,132 rows in all and took 99 and 95 CPU seconds in two runs.
Fix: The checked rows stay on the executors' disks between the two writes, and reasons are told from values already typed.
Effect: at 1 GB of input CPU 1410 -> 1372 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.31 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7122 -> 6195 s, shuffle 16.98 -> 16.98 GB, spill 0.00 -> 0.00 GB, read 64.75 -> 38.85 GB, longest task 43 -> 51 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1326 -> 1367 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.36 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -92,25 +93,23 @@ def raw_load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(name: str) -> tuple[Column, Column]:
-    """(typed value, reason or NULL) for one raw column."""
+    """(typed value, reason or NULL) for one raw column.  The reason looks at the value in the column ``_t_<name>``."""
     kind, param = BRONZE_TYPES[name]
     text = F.col(name)
     present = text.isNotNull() & (text != "")
+    bad = present & F.col(f"_t_{name}").isNull()
     if kind == "id":
         probe = text.try_cast(_DECIMAL_PROBE)
         whole = probe.isNotNull() & (probe == F.floor(probe))
         value = F.when(whole, probe.try_cast(param))
-        bad = present & value.isNull()
         reason = f"{name}: not an integer"
     elif kind in ("money", "rate"):
         target = "decimal(15,2)" if kind == "money" else "decimal(5,2)"
         probe = text.try_cast(_DECIMAL_PROBE)
         value = F.when(probe.isNotNull() & (probe == F.round(probe, 2)), probe.try_cast(target))
-        bad = present & value.isNull()
         reason = f"{name}: not a {target}"
     elif kind == "time":
         value = text.try_cast("timestamp_ntz")
-        bad = present & value.isNull()
         reason = f"{name}: not a timestamp"
     else:
         value = F.when(present, text)
@@ -119,22 +118,23 @@ def _typed(name: str) -> tuple[Column, Column]:
     return value, F.when(bad, F.lit(reason))
 
 
-def bronze_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with the typed value of each column ``c`` in ``_t_c``, and the ``reasons`` against the row."""
+    typed = {name: _typed(name) for name in BRONZE_TYPES}
+    reasons = [reason for _, reason in typed.values()]
+    reasons += [F.when(F.col(f"_t_{name}").isNull(), F.lit(f"{name}: required")) for name in REQUIRED]
+    values = raw.withColumns({f"_t_{name}": value for name, (value, _) in typed.items()})
+    return values.withColumn("reasons", F.array_compact(F.array(*reasons)))
+
+
+def bronze_split(raw: DataFrame, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(bronze, rejects) from raw rows.
 
     bronze: typed columns in landing order, without the tax id.
     rejects: the raw row, its source file when present, and ``reasons``.
+    ``checked`` are the ``checked_rows`` of ``raw``, for callers that keep them.
     """
-    typed = {}
-    reasons = []
-    for name in BRONZE_TYPES:
-        value, reason = _typed(name)
-        typed[name] = value
-        reasons.append(reason)
-    for name in REQUIRED:
-        reasons.append(F.when(typed[name].isNull(), F.lit(f"{name}: required")))
-    checked = raw.withColumns({f"_t_{k}": v for k, v in typed.items()}).withColumn(
-        "reasons", F.array_compact(F.array(*reasons)))
+    checked = checked_rows(raw) if checked is None else checked
     ok = F.size("reasons") == 0
     bronze = checked.filter(ok).select(*[F.col(f"_t_{k}").alias(k) for k in BRONZE_TYPES])
     rejects = checked.filter(~ok).select(*raw.columns, "reasons")
@@ -142,8 +142,15 @@ def bronze_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def bronze_load(raw: DataFrame, bronze_path: str, rejects_path: str) -> DataFrame:
-    """Write the typed bronze table and the rejects (one write each, to new folders); return the rejects."""
-    bronze, rejects = bronze_split(raw)
-    bronze.write.parquet(bronze_path)
-    rejects.write.parquet(rejects_path)
+    """Write the typed bronze table and the rejects (one write each, to new folders); return the rejects.
+
+    The checked rows stay on the executors' disks between the writes, so the raw rows are read and typed once.
+    """
+    checked = checked_rows(raw).persist(StorageLevel.DISK_ONLY)
+    try:
+        bronze, rejects = bronze_split(raw, checked)
+        bronze.write.parquet(bronze_path)
+        rejects.write.parquet(rejects_path)
+    finally:
+        checked.unpersist()
     return raw.sparkSession.read.parquet(rejects_path)

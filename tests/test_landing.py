@@ -80,6 +80,32 @@ def test_bronze_rejects_carry_every_reason(spark):
         "load_start: not a timestamp", "line_id: required", "partic_seq: required"])
 
 
+def test_bronze_load_reads_each_raw_row_once(spark, tmp_path):
+    """Made-up raw rows: one without optional values, one with empty texts, one twice, one without a participant, one broken."""
+    good, empty = dict.fromkeys(layers.RAW_COLUMNS), dict.fromkeys(layers.RAW_COLUMNS, "")
+    good.update(line_id="1", partic_seq="0")
+    empty.update(line_id="2", partic_seq="0")
+    broken = dict(good, line_id="5x", share_pct="1000.00")
+    rows = [tuple(r.values()) for r in (good, empty, dict(good, line_id="3"), dict(good, line_id="3"),
+                                        dict(good, line_id="4", partic_seq=None), broken)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), layers.RAW_SCHEMA)
+    rejects = layers.bronze_load(raw, str(tmp_path / "bronze"), str(tmp_path / "rejects"))
+    assert read.value == len(rows)
+    bronze = spark.read.parquet(str(tmp_path / "bronze"))
+    assert bronze.columns == list(layers.BRONZE_TYPES) and rejects.columns == [*layers.RAW_COLUMNS, "reasons"]
+    assert sorted(r["line_id"] for r in bronze.collect()) == [1, 2, 3, 3]
+    assert all(v is None for k, v in bronze.filter("line_id = 2").first().asDict().items() if k not in layers.REQUIRED)
+    assert {r["line_id"]: r["reasons"] for r in rejects.collect()} == {
+        "4": ["partic_seq: required"],
+        "5x": ["line_id: not an integer", "share_pct: not a decimal(5,2)", "line_id: required"]}
+
+
 def test_runs_with_different_columns_read_as_one_table(spark, tmp_path):
     """Made-up runs: an early one without amounts, one with its columns turned round, and an empty one with a further column."""
     root, df = str(tmp_path / "ragged"), spark.createDataFrame(ROWS, SCHEMA)
